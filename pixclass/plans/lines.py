@@ -85,3 +85,77 @@ def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "file_ingest_report")
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+# A field is trimmed of characters up to U+0020, checked against the number
+# grammar and cast after dropping a float/double suffix.
+
+
+def _number_sql(field: str) -> str:
+    trimmed = f"regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    grammar = "[+-]?(NaN|Infinity|(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))"
+    return (
+        f"(CASE WHEN regexp_full_match({trimmed}, '{grammar}') "
+        f"THEN TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END)"
+    )
+
+
+FIELDS_SQL = (
+    "(CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(line, ',+$', ''), ',') END)"
+)
+LABEL_SQL = f"(CASE WHEN len(fields) > 0 THEN {_number_sql('fields[1]')} - 3 END)"
+FEATURES_SQL = (
+    "(CASE WHEN len(fields) > 0 AND NOT list_bool_or("
+    f"list_transform(fields[2:17], lambda f: {_number_sql('f')} IS NULL) || [false]) "
+    f"THEN list_transform(fields[2:17], lambda f: {_number_sql('f')}) END)"
+)
+
+DISTINCT_LINES_SQL = (
+    "distinct_lines AS (SELECT line_id, any_value(line) AS line FROM pixel_lines GROUP BY line_id), "
+    f"fielded AS (SELECT line_id, line, {FIELDS_SQL} AS fields FROM distinct_lines), "
+    f"parsed AS (SELECT line_id, line, fields, {LABEL_SQL} AS label, {FEATURES_SQL} AS features "
+    "FROM fielded)"
+)
+
+FIRST_COPIES_SQL = (
+    "ranked_copies AS (SELECT *, row_number() OVER (PARTITION BY src_file, line_no "
+    "ORDER BY arrived_at, line_id) AS k, "
+    "count(DISTINCT line_id) OVER (PARTITION BY src_file, line_no) AS copies, "
+    "min(arrived_at) OVER (PARTITION BY src_file, line_no) AS first_arrived_at, "
+    "max(arrived_at) OVER (PARTITION BY src_file, line_no) AS last_arrived_at FROM pixel_lines), "
+    "positions AS (SELECT src_file, line_no, line_id AS first_line_id, first_arrived_at, "
+    "last_arrived_at, copies::BIGINT AS copies, line FROM ranked_copies WHERE k = 1), "
+    f"position_fields AS (SELECT *, {FIELDS_SQL} AS fields FROM positions), "
+    f"judged AS (SELECT *, {LABEL_SQL} AS label, {FEATURES_SQL} AS features FROM position_fields), "
+    "graded AS (SELECT *, (label IS NOT NULL AND features IS NOT NULL) AS good FROM judged)"
+)
+
+LINE_FIELDS_SQL = f"WITH {DISTINCT_LINES_SQL} SELECT line_id, fields FROM parsed"
+LINE_LABELS_SQL = f"WITH {DISTINCT_LINES_SQL} SELECT line_id, label FROM parsed"
+LINE_FEATURES_SQL = f"WITH {DISTINCT_LINES_SQL} SELECT line_id, features FROM parsed"
+DELIVERED_SAMPLES_SQL = (
+    f"WITH {DISTINCT_LINES_SQL} SELECT line_id, label, features FROM parsed "
+    "WHERE label IS NOT NULL AND features IS NOT NULL"
+)
+LINE_ROW_IDS_SQL = (
+    "WITH distinct_lines AS (SELECT line_id, any_value(line) AS line FROM pixel_lines GROUP BY line_id) "
+    "SELECT line_id, line, sha256(line) || '-' || "
+    "CAST(row_number() OVER (PARTITION BY line ORDER BY line_id) AS VARCHAR) AS row_id "
+    "FROM distinct_lines"
+)
+LANDING_POSITIONS_SQL = (
+    f"WITH {FIRST_COPIES_SQL} SELECT src_file, line_no, first_line_id, first_arrived_at, "
+    "last_arrived_at, copies, line FROM positions"
+)
+INGESTED_SAMPLES_SQL = (
+    f"WITH {FIRST_COPIES_SQL} SELECT src_file || ':' || CAST(line_no AS VARCHAR) AS row_id, "
+    "src_file, line_no, label, features FROM graded WHERE good"
+)
+FILE_REPORT_SQL = (
+    f"WITH {FIRST_COPIES_SQL} SELECT src_file, count(*)::BIGINT AS lines, "
+    "count(*) FILTER (WHERE good)::BIGINT AS good, count(*) FILTER (WHERE NOT good)::BIGINT AS bad, "
+    "sum(copies)::BIGINT AS copies, min(first_arrived_at) AS first_arrived_at, "
+    "max(last_arrived_at) AS last_arrived_at FROM graded GROUP BY src_file"
+)

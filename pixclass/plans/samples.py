@@ -133,3 +133,109 @@ def write_labeled_csv(
     path = out_dir or fresh_dir(spark, "labeled_csv")
     lines.select("line").write.mode("errorifexists").text(path)
     return lines
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+# Draws use the same MD5-based uniform value as the Spark jobs, so sampled
+# rows match exactly.
+
+
+def _draw_sql(salt: str) -> str:
+    return f"(('0x' || substr(md5('{SEED}:{salt}:' || row_id), 1, 8))::BIGINT / 4294967296e0)"
+
+
+SAMPLES_CTE = (
+    "samples AS (SELECT row_id, CAST(raw_label AS DOUBLE) - 3 AS label, "
+    "features[1:16] AS features FROM pixel_samples)"
+)
+FINITE_HEAD_SQL = (
+    "(raw_label IN (3, 4) AND features IS NOT NULL AND len(features) >= 16 AND NOT list_bool_or("
+    "list_transform(features[1:16], lambda v: v IS NULL OR isnan(v) OR isinf(v)) || [false]))"
+)
+ELIGIBLE_CTE = (
+    "eligible AS (SELECT row_id, CAST(raw_label AS DOUBLE) - 3 AS label, features[1:16] AS features "
+    f"FROM pixel_samples WHERE {FINITE_HEAD_SQL})"
+)
+ELIGIBLE_NON_NEGATIVE_CTE = (
+    "eligible AS (SELECT row_id, CAST(raw_label AS DOUBLE) - 3 AS label, features[1:16] AS features "
+    f"FROM pixel_samples WHERE {FINITE_HEAD_SQL} AND NOT list_bool_or("
+    "list_transform(features[1:16], lambda v: v < 0) || [false]))"
+)
+
+
+def _balanced_cte(source: str) -> str:
+    return (
+        f"sizes AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, "
+        f"count(*) FILTER (WHERE label = 1) AS n1 FROM {source}), "
+        "keep AS (SELECT CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n0) END AS p0, "
+        "CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n1) END AS p1 FROM sizes), "
+        f"balanced AS (SELECT s.row_id, s.label, s.features FROM {source} s, keep "
+        f"WHERE (s.label = 0 AND {_draw_sql('balance')} < keep.p0) "
+        f"OR (s.label = 1 AND {_draw_sql('balance')} < keep.p1))"
+    )
+
+
+SPLIT_CTE = (
+    "split AS (SELECT row_id, label, features, CASE WHEN "
+    f"{_draw_sql('split')} < 0.75 THEN 'train' ELSE 'test' END AS split FROM balanced)"
+)
+
+SAMPLE_ROWS_SQL = f"WITH {SAMPLES_CTE} SELECT row_id, label, features FROM samples"
+LABEL_COUNTS_SQL = f"WITH {SAMPLES_CTE} SELECT label, count(*)::BIGINT AS rows FROM samples GROUP BY label"
+CLASS_ONE_ROWS_SQL = f"WITH {SAMPLES_CTE} SELECT row_id, label, features FROM samples WHERE label = 1"
+SAMPLED_CLASS_ZERO_SQL = (
+    f"WITH {SAMPLES_CTE} SELECT row_id, label, features FROM samples "
+    f"WHERE label = 0 AND {_draw_sql('sample')} < 0.25"
+)
+BOTH_CLASSES_SQL = (
+    f"WITH {SAMPLES_CTE} SELECT row_id, label, features FROM samples WHERE label = 1 "
+    "UNION ALL SELECT row_id, label, features FROM samples WHERE label = 0"
+)
+REBALANCED_ROWS_SQL = f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} SELECT * FROM balanced"
+REBALANCED_COUNTS_SQL = (
+    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} "
+    "SELECT label, count(*)::BIGINT AS rows FROM balanced GROUP BY label"
+)
+HEALTHY_SHARE_SQL = (
+    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} SELECT count(*)::BIGINT AS rows, "
+    "avg(CASE WHEN label = 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS share FROM balanced"
+)
+SPLIT_ROWS_SQL = (
+    f"WITH {SAMPLES_CTE} SELECT row_id, label, features, CASE WHEN {_draw_sql('split')} < 0.75 "
+    "THEN 'train' ELSE 'test' END AS split FROM samples WHERE label IN (0, 1)"
+)
+SPLIT_COUNTS_SQL = (
+    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')}, {SPLIT_CTE} "
+    "SELECT split, label, count(*)::BIGINT AS rows FROM split GROUP BY split, label"
+)
+SNAPSHOT_ROWS_SQL = f"WITH {ELIGIBLE_CTE}, {_balanced_cte('eligible')}, {SPLIT_CTE} SELECT * FROM split"
+
+_PROBLEM_SQL = (
+    "CASE WHEN raw_label IS NULL THEN 'null_label' "
+    "WHEN raw_label NOT IN (3, 4) THEN 'other_label' "
+    "WHEN features IS NULL THEN 'null_features' "
+    "WHEN len(features) < 16 THEN 'short_features' "
+    "WHEN list_bool_or(list_transform(features[1:16], lambda v: v IS NULL)) THEN 'null_value' "
+    "WHEN list_bool_or(list_transform(features[1:16], lambda v: isnan(v) OR isinf(v))) THEN 'non_finite' "
+    "WHEN list_bool_or(list_transform(features[1:16], lambda v: v < 0)) THEN 'negative' "
+    "ELSE 'ok' END"
+)
+PROBLEM_COUNTS_SQL = (
+    "WITH problems(problem) AS (VALUES ('null_label'), ('other_label'), ('null_features'), "
+    "('short_features'), ('null_value'), ('non_finite'), ('negative'), ('ok')), "
+    f"judged AS (SELECT {_PROBLEM_SQL} AS problem FROM pixel_samples) "
+    "SELECT p.problem, count(j.problem)::BIGINT AS rows FROM problems p "
+    "LEFT JOIN judged j ON j.problem = p.problem GROUP BY p.problem"
+)
+WIDTH_COUNTS_SQL = (
+    "SELECT CAST(len(features) AS INTEGER) AS width, count(*)::BIGINT AS rows "
+    "FROM pixel_samples GROUP BY 1"
+)
+SCALED_FEATURES_SQL = (
+    "SELECT row_id, list_transform(features, lambda x: x / 10.0::DOUBLE) AS features FROM pixel_samples"
+)
+FIT_READY_ROWS_SQL = (
+    f"SELECT row_id, CAST(raw_label AS DOUBLE) - 3 AS label, features[1:16] AS features, "
+    f"({_PROBLEM_SQL}) = 'negative' AS has_negative FROM pixel_samples "
+    f"WHERE ({_PROBLEM_SQL}) IN ('ok', 'negative')"
+)

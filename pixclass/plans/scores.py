@@ -127,3 +127,114 @@ def margin_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     written = spark.read.parquet(table)
     write_curve_text(written, f"{path}/text")
     return written
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+
+DISTINCT_SCORES_CTE = "distinct_scores AS (SELECT DISTINCT * FROM model_scores)"
+COUNTED_CTE = (
+    f"{DISTINCT_SCORES_CTE}, counted AS (SELECT *, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END "
+    "AS prediction FROM distinct_scores WHERE score IS NOT NULL AND label IN (0, 1))"
+)
+_COUNTS = (
+    "count(*) FILTER (WHERE label = 1)::BIGINT AS positives, "
+    "count(*) FILTER (WHERE label = 0)::BIGINT AS negatives, "
+    "count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp, "
+    "count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn"
+)
+RUN_COUNTS_SQL = f"WITH {COUNTED_CTE} SELECT run_id, {_COUNTS} FROM counted GROUP BY run_id"
+RUN_ACCURACY_SQL = (
+    f"WITH {COUNTED_CTE}, c AS (SELECT run_id, {_COUNTS} FROM counted GROUP BY run_id) "
+    "SELECT run_id, (tp + tn)::DOUBLE / nullif(positives + negatives, 0) AS accuracy FROM c"
+)
+RUN_RATES_SQL = (
+    f"WITH {COUNTED_CTE}, c AS (SELECT run_id, {_COUNTS} FROM counted GROUP BY run_id) "
+    "SELECT run_id, tp::DOUBLE / nullif(positives, 0) AS sensitivity, "
+    "tn::DOUBLE / nullif(negatives, 0) AS specificity FROM c"
+)
+LATEST_CTE = (
+    "latest AS (SELECT score_id, run_id, row_id, label, score, scored_at FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY run_id, row_id ORDER BY scored_at DESC, score_id DESC) AS k "
+    "FROM model_scores) WHERE k = 1)"
+)
+LATEST_ROWS_SQL = f"WITH {LATEST_CTE} SELECT * FROM latest"
+LATEST_RUN_REPORT_SQL = (
+    f"WITH {LATEST_CTE}, rows AS (SELECT l.run_id, l.label, CASE WHEN l.score > 0 THEN 1.0 ELSE 0.0 END "
+    "AS prediction, coalesce(s.positive_label, 1.0) AS p FROM latest l "
+    "LEFT JOIN run_settings s ON s.run_id = l.run_id WHERE l.score IS NOT NULL AND l.label IN (0, 1)), "
+    "c AS (SELECT run_id, count(*) FILTER (WHERE label = p)::BIGINT AS positives, "
+    "count(*) FILTER (WHERE label <> p)::BIGINT AS negatives, "
+    "count(*) FILTER (WHERE label = p AND prediction = label)::BIGINT AS tp, "
+    "count(*) FILTER (WHERE label <> p AND prediction = label)::BIGINT AS tn FROM rows GROUP BY run_id) "
+    "SELECT run_id, positives, negatives, tp, tn, "
+    "(tp + tn)::DOUBLE / nullif(positives + negatives, 0) AS accuracy, "
+    "tp::DOUBLE / nullif(positives, 0) AS sensitivity, tn::DOUBLE / nullif(negatives, 0) AS specificity FROM c"
+)
+RUN_RMS_SQL = (
+    f"WITH {DISTINCT_SCORES_CTE} SELECT run_id, count(*)::BIGINT AS scores, "
+    "sqrt(avg(score * score)) AS rms FROM distinct_scores WHERE score IS NOT NULL GROUP BY run_id"
+)
+
+
+def _normalized_sql(value: str) -> str:
+    return (
+        f"CASE WHEN {value} IS NULL THEN NULL WHEN r = 0 THEN 0.5 "
+        f"ELSE least(greatest({value} / (4.0 * r) + 0.5, 0.0), 1.0) END"
+    )
+
+
+NORMALIZED_MARGINS_SQL = (
+    f"WITH {DISTINCT_SCORES_CTE}, rms AS (SELECT run_id, sqrt(avg(score * score)) AS r "
+    "FROM distinct_scores WHERE score IS NOT NULL GROUP BY run_id) "
+    f"SELECT d.score_id, d.run_id, {_normalized_sql('d.score')} AS normalized "
+    "FROM distinct_scores d LEFT JOIN rms USING (run_id)"
+)
+WEIGHTED_ROWS_SQL = (
+    f"WITH {DISTINCT_SCORES_CTE} SELECT score_id, run_id, row_id, score * 1.5 AS weighted_score, "
+    "label * 1.5 AS weighted_label, 1.5::DOUBLE AS weight FROM distinct_scores"
+)
+WEIGHTED_NORMALIZED_SQL = (
+    f"WITH {DISTINCT_SCORES_CTE}, w AS (SELECT score_id, run_id, score * 1.5 AS ws, label * 1.5 AS "
+    "weighted_label, 1.5::DOUBLE AS weight FROM distinct_scores), rms AS (SELECT run_id, "
+    "sqrt(avg(ws * ws)) AS r FROM w WHERE ws IS NOT NULL GROUP BY run_id) "
+    f"SELECT w.score_id, w.run_id, {_normalized_sql('w.ws')} AS normalized, w.weighted_label, w.weight "
+    "FROM w LEFT JOIN rms USING (run_id)"
+)
+
+
+def roc_sql(rows_cte: str, value: str) -> str:
+    """ROC points per run over a CTE named ``curve_rows(run_id, label, <value>)``."""
+    return (
+        f"WITH {rows_cte}, per_value AS (SELECT run_id, {value} AS threshold, "
+        "count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg "
+        "FROM curve_rows GROUP BY run_id, threshold), "
+        "totals AS (SELECT run_id, sum(pos) AS P, sum(neg) AS N FROM per_value GROUP BY run_id "
+        "HAVING sum(pos) > 0 AND sum(neg) > 0), "
+        "cum AS (SELECT v.run_id, v.threshold, "
+        "row_number() OVER (PARTITION BY v.run_id ORDER BY v.threshold DESC) AS point_no, "
+        "sum(v.pos) OVER (PARTITION BY v.run_id ORDER BY v.threshold DESC) AS cp, "
+        "sum(v.neg) OVER (PARTITION BY v.run_id ORDER BY v.threshold DESC) AS cn FROM per_value v) "
+        "SELECT c.run_id, CAST(c.point_no AS INTEGER) AS point_no, c.threshold, "
+        "c.cn::DOUBLE / t.N AS fpr, c.cp::DOUBLE / t.P AS tpr FROM cum c JOIN totals t USING (run_id) "
+        "UNION ALL SELECT run_id, 0, NULL::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE FROM totals"
+    )
+
+
+CURVE_ROWS_CTE = (
+    f"{DISTINCT_SCORES_CTE}, curve_rows AS (SELECT run_id, label, score FROM distinct_scores "
+    "WHERE score IS NOT NULL AND label IN (0, 1))"
+)
+RUN_ROC_SQL = roc_sql(CURVE_ROWS_CTE, "score")
+RUN_AUC_SQL = (
+    f"WITH roc AS ({RUN_ROC_SQL}), ordered AS (SELECT run_id, fpr, tpr, "
+    "lag(fpr) OVER (PARTITION BY run_id ORDER BY point_no) AS f0, "
+    "lag(tpr) OVER (PARTITION BY run_id ORDER BY point_no) AS t0 FROM roc) "
+    "SELECT run_id, sum(coalesce((fpr - f0) * (tpr + t0) / 2, 0)) AS auc FROM ordered GROUP BY run_id"
+)
+NORMALIZED_CURVE_ROWS_CTE = (
+    f"{DISTINCT_SCORES_CTE}, rms AS (SELECT run_id, sqrt(avg(score * score)) AS r "
+    "FROM distinct_scores WHERE score IS NOT NULL GROUP BY run_id), "
+    f"curve_rows AS (SELECT d.run_id, d.label, {_normalized_sql('d.score')} AS v "
+    "FROM distinct_scores d JOIN rms USING (run_id) WHERE d.score IS NOT NULL AND d.label IN (0, 1))"
+)
+NORMALIZED_ROC_SQL = roc_sql(NORMALIZED_CURVE_ROWS_CTE, "v")
