@@ -20,6 +20,12 @@ from pixclass.models import classifiers
 from pixclass.operators.balance import ClassSizes, rebalance, train_test_split
 from pixclass.operators.metrics import metrics_row
 from pixclass.operators.samples import eligible_samples
+from pixclass.plans.samples import (
+    ELIGIBLE_CTE,
+    ELIGIBLE_NON_NEGATIVE_CTE,
+    SPLIT_CTE,
+    balanced_cte,
+)
 from pixclass.session import fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
@@ -205,3 +211,93 @@ def scaled_perceptron_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six classifier kinds on one shared balanced split, one metrics row each."""
     return compare_models(spark, pixel_samples(spark, data_dir))
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+# Naive Bayes is closed-form given the split; the stepwise linear models are a
+# recursive CTE carrying (step, weights), one aggregation per step.
+
+
+_IDX = "(SELECT range AS j FROM range(1, 17)) idx"
+NON_NEGATIVE_SPLIT_CTES = f"{ELIGIBLE_NON_NEGATIVE_CTE}, {balanced_cte('eligible')}, {SPLIT_CTE}"
+SPLIT_CTES = f"{ELIGIBLE_CTE}, {balanced_cte('eligible')}, {SPLIT_CTE}"
+
+
+def naive_bayes_model_ctes(train_source: str) -> str:
+    """CTEs ending in ``model(lp0, lp1, lt0, lt1)`` fitted on ``train_source(label, features)``."""
+    return (
+        f"nb_train AS (SELECT label, features AS x FROM {train_source}), "
+        "class_rows AS (SELECT label, count(*) AS n_c FROM nb_train GROUP BY label), "
+        "total AS (SELECT sum(n_c) AS n FROM class_rows), "
+        f"sums AS (SELECT t.label, idx.j, sum(t.x[idx.j]) AS s FROM nb_train t, {_IDX} GROUP BY t.label, idx.j), "
+        "class_sums AS (SELECT label, sum(s) AS tot FROM sums GROUP BY label), "
+        "theta AS (SELECT s.label, list(ln(s.s + 1) - ln(c.tot + 16) ORDER BY s.j) AS lt "
+        "FROM sums s JOIN class_sums c USING (label) GROUP BY s.label), "
+        "prior AS (SELECT label, ln(n_c + 1) - ln((SELECT n FROM total) + 2) AS lp FROM class_rows), "
+        "model AS (SELECT p0.lp AS lp0, p1.lp AS lp1, t0.lt AS lt0, t1.lt AS lt1 "
+        "FROM prior p0, prior p1, theta t0, theta t1 "
+        "WHERE p0.label = 0 AND p1.label = 1 AND t0.label = 0 AND t1.label = 1)"
+    )
+
+
+def nb_score_sql(x: str) -> str:
+    """Class-1 minus class-0 log-posterior of the list ``x`` under ``model m``."""
+    return f"((m.lp1 + list_inner_product({x}, m.lt1)) - (m.lp0 + list_inner_product({x}, m.lt0)))"
+
+
+def stepwise_ctes(train_source: str, loss: str, reg: float, steps: int = 100) -> str:
+    """Recursive CTE ``gd(t, w)``: the stepwise weights after each of ``steps`` steps."""
+    m = "list_inner_product(r.x, g.w)"
+    if loss == "hinge":
+        grad = f"(CASE WHEN (2 * r.y - 1) * {m} < 1 THEN -(2 * r.y - 1) ELSE 0 END)"
+    else:
+        grad = f"(CASE WHEN {m} < -709 THEN 0.0 ELSE 1.0 / (1.0 + exp(-{m})) END - r.y)"
+    eta = "(1.0 / sqrt(g.t + 1))"
+    terms = ", ".join(
+        f"(1 - {reg!r} * {eta}) * g.w[{j}] - {eta} * sum({grad} * r.x[{j}]) / n.n" for j in range(1, 17)
+    )
+    zeros = ", ".join(["0.0::DOUBLE"] * 16)
+    return (
+        f"gd_rows AS (SELECT label AS y, features AS x FROM {train_source}), "
+        "n AS (SELECT count(*)::DOUBLE AS n FROM gd_rows), "
+        f"gd(t, w) AS (SELECT 0, [{zeros}] UNION ALL "
+        f"SELECT g.t + 1, [{terms}] FROM gd g, gd_rows r, n WHERE g.t < {steps} GROUP BY g.t, g.w, n.n), "
+        f"weights AS (SELECT w FROM gd WHERE t = {steps})"
+    )
+
+
+def _metrics_sql(model: str, scored: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, count(*) FILTER (WHERE label = 1)::BIGINT AS positives, "
+        "count(*) FILTER (WHERE label = 0)::BIGINT AS negatives, "
+        "count(*) FILTER (WHERE label = 1 AND score > 0)::BIGINT AS tp, "
+        "count(*) FILTER (WHERE label = 0 AND NOT score > 0)::BIGINT AS tn, "
+        "(count(*) FILTER (WHERE label = 1 AND score > 0) + count(*) FILTER (WHERE label = 0 AND NOT score > 0))"
+        "::DOUBLE / nullif(count(*), 0) AS accuracy, "
+        "count(*) FILTER (WHERE label = 1 AND score > 0)::DOUBLE / nullif(count(*) FILTER (WHERE label = 1), 0) "
+        "AS sensitivity, count(*) FILTER (WHERE label = 0 AND NOT score > 0)::DOUBLE / "
+        f"nullif(count(*) FILTER (WHERE label = 0), 0) AS specificity FROM {scored}"
+    )
+
+
+NAIVE_BAYES_HOLDOUT_METRICS_SQL = (
+    f"WITH {NON_NEGATIVE_SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), "
+    f"{naive_bayes_model_ctes('train')}, "
+    f"scored AS (SELECT s.label, {nb_score_sql('s.features')} AS score "
+    "FROM split s, model m WHERE s.split = 'test') "
+    + _metrics_sql("naive_bayes", "scored")
+)
+
+_LINEAR_SCORED = (
+    "scored AS (SELECT s.label, list_inner_product(s.features, weights.w) AS score "
+    "FROM split s, weights WHERE s.split = 'test') "
+)
+SVM_GD_HOLDOUT_METRICS_SQL = (
+    f"WITH RECURSIVE {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), "
+    f"{stepwise_ctes('train', 'hinge', 0.01)}, {_LINEAR_SCORED}" + _metrics_sql("svm_gd", "scored")
+)
+LOGISTIC_GD_HOLDOUT_METRICS_SQL = (
+    f"WITH RECURSIVE {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), "
+    f"{stepwise_ctes('train', 'logistic', 0.0)}, {_LINEAR_SCORED}"
+    + _metrics_sql("logistic_gd", "scored")
+)

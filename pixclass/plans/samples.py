@@ -163,7 +163,7 @@ ELIGIBLE_NON_NEGATIVE_CTE = (
 )
 
 
-def _balanced_cte(source: str) -> str:
+def balanced_cte(source: str) -> str:
     return (
         f"sizes AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, "
         f"count(*) FILTER (WHERE label = 1) AS n1 FROM {source}), "
@@ -191,13 +191,13 @@ BOTH_CLASSES_SQL = (
     f"WITH {SAMPLES_CTE} SELECT row_id, label, features FROM samples WHERE label = 1 "
     "UNION ALL SELECT row_id, label, features FROM samples WHERE label = 0"
 )
-REBALANCED_ROWS_SQL = f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} SELECT * FROM balanced"
+REBALANCED_ROWS_SQL = f"WITH {SAMPLES_CTE}, {balanced_cte('samples')} SELECT * FROM balanced"
 REBALANCED_COUNTS_SQL = (
-    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} "
+    f"WITH {SAMPLES_CTE}, {balanced_cte('samples')} "
     "SELECT label, count(*)::BIGINT AS rows FROM balanced GROUP BY label"
 )
 HEALTHY_SHARE_SQL = (
-    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')} SELECT count(*)::BIGINT AS rows, "
+    f"WITH {SAMPLES_CTE}, {balanced_cte('samples')} SELECT count(*)::BIGINT AS rows, "
     "avg(CASE WHEN label = 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS share FROM balanced"
 )
 SPLIT_ROWS_SQL = (
@@ -205,10 +205,10 @@ SPLIT_ROWS_SQL = (
     "THEN 'train' ELSE 'test' END AS split FROM samples WHERE label IN (0, 1)"
 )
 SPLIT_COUNTS_SQL = (
-    f"WITH {SAMPLES_CTE}, {_balanced_cte('samples')}, {SPLIT_CTE} "
+    f"WITH {SAMPLES_CTE}, {balanced_cte('samples')}, {SPLIT_CTE} "
     "SELECT split, label, count(*)::BIGINT AS rows FROM split GROUP BY split, label"
 )
-SNAPSHOT_ROWS_SQL = f"WITH {ELIGIBLE_CTE}, {_balanced_cte('eligible')}, {SPLIT_CTE} SELECT * FROM split"
+SNAPSHOT_ROWS_SQL = f"WITH {ELIGIBLE_CTE}, {balanced_cte('eligible')}, {SPLIT_CTE} SELECT * FROM split"
 
 _PROBLEM_SQL = (
     "CASE WHEN raw_label IS NULL THEN 'null_label' "

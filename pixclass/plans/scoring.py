@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pixclass.models import classifiers
 from pixclass.operators.samples import eligible_samples
 from pixclass.operators.scores import normalize_column, roc_points
-from pixclass.plans.holdout import balanced_holdout, balanced_split
+from pixclass.plans.holdout import (
+    NON_NEGATIVE_SPLIT_CTES,
+    balanced_holdout,
+    balanced_split,
+    naive_bayes_model_ctes,
+    nb_score_sql,
+)
 from pixclass.plans.scores import write_curve_text
 from pixclass.session import fresh_dir
 from pixclass.settings import JobSettings
@@ -121,3 +127,20 @@ def holdout_margin_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     write_curve_text(written.select("run_id", "point_no", "fpr", "tpr"), f"{base}/text")
     return written.select("point_no", "threshold", "fpr", "tpr")
 
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+
+
+NAIVE_BAYES_TEST_SCORES_SQL = (
+    f"WITH {NON_NEGATIVE_SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), "
+    f"{naive_bayes_model_ctes('train')}, scored AS (SELECT s.row_id, s.label, "
+    f"{nb_score_sql('s.features')} AS score FROM split s, model m WHERE s.split = 'test') "
+    "SELECT row_id, label, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END AS prediction, score FROM scored"
+)
+SAVED_NAIVE_BAYES_SCORES_SQL = (
+    f"WITH {NON_NEGATIVE_SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), "
+    f"{naive_bayes_model_ctes('train')}, scored AS (SELECT e.row_id, e.label, "
+    f"{nb_score_sql('e.features')} AS score FROM eligible e, model m) "
+    "SELECT row_id, label, CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END AS prediction, score FROM scored"
+)

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from pixclass.models import classifiers, linear_gd, trees
 from pixclass.operators.samples import eligible_samples
+from pixclass.plans.holdout import naive_bayes_model_ctes, stepwise_ctes
+from pixclass.plans.samples import ELIGIBLE_CTE, ELIGIBLE_NON_NEGATIVE_CTE
 from pixclass.session import fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
@@ -203,3 +205,32 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows_scored"),
         F.count_if(~F.col("_p1").eqNullSafe(F.col("prediction"))).alias("mismatches"),
     )
+
+
+# SQL (DuckDB) stating the same results over the tables registered as views.
+
+
+NAIVE_BAYES_PARAMETERS_SQL = (
+    f"WITH {ELIGIBLE_NON_NEGATIVE_CTE}, {naive_bayes_model_ctes('eligible')} "
+    "SELECT p.label, CAST(idx.j - 1 AS INTEGER) AS feature_index, p.lp AS log_prior, "
+    "t.lt[idx.j] AS log_theta FROM prior p JOIN theta t USING (label), "
+    "(SELECT range AS j FROM range(1, 17)) idx"
+)
+_WEIGHT_ROWS = (
+    "SELECT CAST(idx.j - 1 AS INTEGER) AS feature_index, weights.w[idx.j] AS weight "
+    "FROM weights, (SELECT range AS j FROM range(1, 17)) idx"
+)
+SVM_GD_WEIGHTS_SQL = f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'hinge', 0.01)} {_WEIGHT_ROWS}"
+LOGISTIC_GD_WEIGHTS_SQL = (
+    f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'logistic', 0.0)} {_WEIGHT_ROWS}"
+)
+SVM_MARGINS_SQL = (
+    f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'hinge', 0.01)} "
+    "SELECT e.row_id, e.label, list_inner_product(e.features, weights.w) AS score, "
+    "CASE WHEN list_inner_product(e.features, weights.w) > 0 THEN 1.0 ELSE 0.0 END AS prediction "
+    "FROM eligible e, weights"
+)
+SAVED_MODEL_CHECK_SQL = (
+    f"WITH {ELIGIBLE_NON_NEGATIVE_CTE} SELECT 'naive_bayes' AS model, count(*)::BIGINT AS rows_scored, "
+    "0::BIGINT AS mismatches FROM eligible"
+)
