@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from pixclass.settings import JobSettings
 
 VECTOR_COL = "features_vec"
 SCALED_COL = "features_scaled"
+STANDARDIZED_COL = "features_standardized"
 
 # Model kinds fitted by pyspark.ml estimators, and the two stepwise linear kinds.
 ESTIMATOR_KINDS = (
@@ -141,6 +142,19 @@ def fit(
                 )
             )
             est.setFeaturesCol(SCALED_COL)
+        if kind == "perceptron":
+            # Raw channel values reach thousands, where L-BFGS overflows. Scaling each
+            # feature by its standard deviation keeps the same model family (weights
+            # absorb the scale) and makes the cross-entropy well conditioned.
+            stages.append(
+                StandardScaler(
+                    withMean=False,
+                    withStd=True,
+                    inputCol=est.getFeaturesCol(),
+                    outputCol=STANDARDIZED_COL,
+                )
+            )
+            est.setFeaturesCol(STANDARDIZED_COL)
         return Pipeline(stages=stages + [est]).fit(rows)
     finally:
         rows.unpersist()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixclass.operators import balance, samples
+from pixclass.operators import balance, curated, samples
 from pixclass.session import fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
@@ -135,6 +135,23 @@ def write_labeled_csv(
     return lines
 
 
+def upsert_pixel_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: str = "month"
+) -> DataFrame:
+    """Merge the exports into a curated table, one batch per ``period`` of ``exported_at``.
+
+    Exports are applied oldest period first, as they would land; the result
+    is the same for any cut or order. Returns the curated table read back.
+    """
+    pixels = pixel_samples(spark, data_dir)
+    table_dir = out_dir or fresh_dir(spark, "curated_pixels")
+    bucket = F.date_trunc(period, "exported_at")
+    periods = [r[0] for r in pixels.select(bucket.alias("p")).distinct().orderBy("p").collect()]
+    for start in periods:
+        curated.merge_exports(spark, table_dir, pixels.where(bucket == F.lit(start)))
+    return curated.read_curated(spark, table_dir)
+
+
 # SQL (DuckDB) stating the same results over the tables registered as views.
 # Draws use the same MD5-based uniform value as the Spark jobs, so sampled
 # rows match exactly.
@@ -239,3 +256,9 @@ FIT_READY_ROWS_SQL = (
     f"({_PROBLEM_SQL}) = 'negative' AS has_negative FROM pixel_samples "
     f"WHERE ({_PROBLEM_SQL}) IN ('ok', 'negative')"
 )
+
+LATEST_EXPORTS_SQL = (
+    "SELECT row_id, acq_code, raw_label, features, wavelength_nm, captured_at, exported_at FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY exported_at DESC, captured_at DESC, "
+    "acq_code DESC, raw_label DESC, wavelength_nm DESC, features DESC) AS k FROM pixel_samples) WHERE k = 1"
+)

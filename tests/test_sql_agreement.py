@@ -50,3 +50,11 @@ CASES = [
 def test_job_matches_sql(spark, mid_dir, job, sql):
     con = duck_for(mid_dir)
     assert_same_rows(job(spark, mid_dir), con, sql)
+
+
+def test_upsert_keeps_latest_export(spark, mid_dir):
+    con = duck_for(mid_dir)
+    out = samples.upsert_pixel_samples(spark, mid_dir)
+    n = assert_same_rows(out, con, samples.LATEST_EXPORTS_SQL)
+    distinct = con.sql("SELECT count(DISTINCT row_id) FROM pixel_samples").fetchall()[0][0]
+    assert n == distinct
