@@ -67,6 +67,15 @@ def evaluate_latest(scores: DataFrame, settings: DataFrame) -> DataFrame:
         .groupBy("run_id", "label", "prediction")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return report_from_cells(cells, settings)
+
+
+def report_from_cells(cells: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per-run counts and ratios from ``run_id, label, prediction, n`` cells.
+
+    The positive label is the run's ``positive_label`` from ``settings``, or 1
+    for runs missing there. Runs whose cells are all zero give no row.
+    """
     pos = settings.select("run_id", "positive_label")
     joined = cells.join(pos, "run_id", "left").withColumn(
         "p", F.coalesce(F.col("positive_label"), F.lit(1.0))
@@ -78,7 +87,7 @@ def evaluate_latest(scores: DataFrame, settings: DataFrame) -> DataFrame:
         F.sum(F.when(~is_pos, F.col("n")).otherwise(0)).cast("bigint").alias("negatives"),
         F.sum(F.when(is_pos & hit, F.col("n")).otherwise(0)).cast("bigint").alias("tp"),
         F.sum(F.when(~is_pos & hit, F.col("n")).otherwise(0)).cast("bigint").alias("tn"),
-    )
+    ).where(F.col("positives") + F.col("negatives") > 0)
     return with_ratios(counts)
 
 
