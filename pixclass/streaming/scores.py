@@ -34,36 +34,41 @@ DELTA_SCHEMA = "run_id long, label double, prediction double, delta long"
 STATE_SCHEMA = "scored_at long, score_id long, label double, score double"
 
 
-def _counted(label, score) -> bool:
-    return score is not None and not pd.isna(score) and label in (0.0, 1.0)
-
-
-def _cell(run_id, label, score, delta):
-    return (run_id, float(label), 1.0 if score > 0 else 0.0, delta)
-
-
-def keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (run_id, row_id): track the counting score and emit cell changes."""
-    run_id = int(key[0])
-    prev = state.get if state.exists else None
-    best = prev
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (int(row.scored_at), int(row.score_id), row.label, row.score)
-            if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-                best = cand
-    if best is None or (prev is not None and (best[0], best[1]) == (prev[0], prev[1])):
-        return
-    out = []
-    if prev is not None and _counted(prev[2], prev[3]):
-        out.append(_cell(run_id, prev[2], prev[3], -1))
-    label = None if pd.isna(best[2]) else float(best[2])
-    score = None if pd.isna(best[3]) else float(best[3])
-    if _counted(label, score):
-        out.append(_cell(run_id, label, score, 1))
-    state.update((best[0], best[1], label, score))
-    if out:
-        yield pd.DataFrame(out, columns=["run_id", "label", "prediction", "delta"])
+def latest_tracker():
+    """The per-(run_id, row_id) state function: track the counting score, emit cell changes.
+
+    Built as a closure so Spark ships it to executors by value.
+    """
+
+    def counted(label, score) -> bool:
+        return score is not None and not pd.isna(score) and label in (0.0, 1.0)
+
+    def cell(run_id, label, score, delta):
+        return (run_id, float(label), 1.0 if score > 0 else 0.0, delta)
+
+    def keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        run_id = int(key[0])
+        prev = state.get if state.exists else None
+        best = prev
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                cand = (int(row.scored_at), int(row.score_id), row.label, row.score)
+                if best is None or (cand[0], cand[1]) > (best[0], best[1]):
+                    best = cand
+        if best is None or (prev is not None and (best[0], best[1]) == (prev[0], prev[1])):
+            return
+        out = []
+        if prev is not None and counted(prev[2], prev[3]):
+            out.append(cell(run_id, prev[2], prev[3], -1))
+        label = None if pd.isna(best[2]) else float(best[2])
+        score = None if pd.isna(best[3]) else float(best[3])
+        if counted(label, score):
+            out.append(cell(run_id, label, score, 1))
+        state.update((best[0], best[1], label, score))
+        if out:
+            yield pd.DataFrame(out, columns=["run_id", "label", "prediction", "delta"])
+
+    return keep_latest
 
 
 def _apply_batch(settings: DataFrame, out_dir: str):
@@ -101,7 +106,7 @@ def evaluate_stream(
         "score",
     )
     deltas = rows.groupBy("run_id", "row_id").applyInPandasWithState(
-        keep_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        latest_tracker(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     query = (
         deltas.writeStream.option("checkpointLocation", checkpoint_dir)
