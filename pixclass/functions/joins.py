@@ -1,0 +1,29 @@
+"""Joins of large tables with small per-group summaries.
+
+Per-run summaries (RMS, totals, quantile cuts, settings) are small, but the
+large side is skewed: one run may hold a third of all rows, so a shuffle join
+on ``run_id`` would send that third to one task. ``with_small`` checks the
+summary's size with one bounded action (at most ``max_rows + 1`` rows reach
+the driver) and, when it fits, broadcasts it so the large side is not
+shuffled at all. A larger summary falls back to a regular join, where adaptive
+execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` as a broadcast local table when it has at most ``max_rows`` rows."""
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return small
+    local = small.sparkSession.createDataFrame(rows, small.schema)
+    return F.broadcast(local)
+
+
+def with_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 100_000) -> DataFrame:
+    """Join ``big`` with a per-group summary, broadcasting the summary when its size allows."""
+    return big.join(bounded(small, max_rows), on, how)

@@ -35,6 +35,7 @@ from pixclass.settings import JobSettings
 VECTOR_COL = "features_vec"
 SCALED_COL = "features_scaled"
 STANDARDIZED_COL = "features_standardized"
+TREE_MEMORY_MB = 1024
 
 # Model kinds fitted by pyspark.ml estimators, and the two stepwise linear kinds.
 ESTIMATOR_KINDS = (
@@ -78,7 +79,15 @@ def estimator(kind: str, settings: JobSettings, num_features: int):
             family="binomial",
             **common,
         )
-    trees = dict(maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed, **common)
+    # A larger split-statistics buffer lets each pass over the data grow more
+    # nodes, so deep trees need fewer passes (jobs) per level.
+    trees = dict(
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        maxMemoryInMB=TREE_MEMORY_MB,
+        **common,
+    )
     if kind == "decision_tree":
         return DecisionTreeClassifier(impurity=settings.impurity, **trees)
     if kind == "random_forest":

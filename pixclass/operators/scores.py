@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixclass.functions.joins import bounded, with_small
 from pixclass.functions.ordering import running_totals
 from pixclass.operators.metrics import confusion_counts, with_ratios
 
@@ -76,7 +77,7 @@ def report_from_cells(cells: DataFrame, settings: DataFrame) -> DataFrame:
     The positive label is the run's ``positive_label`` from ``settings``, or 1
     for runs missing there. Runs whose cells are all zero give no row.
     """
-    pos = settings.select("run_id", "positive_label")
+    pos = bounded(settings.select("run_id", "positive_label"), 100_000)
     joined = cells.join(pos, "run_id", "left").withColumn(
         "p", F.coalesce(F.col("positive_label"), F.lit(1.0))
     )
@@ -111,13 +112,13 @@ def rms_normalized(value: Column, rms: Column) -> Column:
 def normalize_column(rows: DataFrame, value_col: str, out_col: str = "normalized") -> DataFrame:
     """Normalise ``value_col`` per run by the run's RMS of that column.
 
-    The RMS is a per-run aggregate (one row per run) joined back on ``run_id``;
-    it is small, and AQE broadcasts it when its measured size allows.
+    The RMS is a per-run aggregate (one row per run), broadcast back to the
+    rows after a size check, so a run holding most rows is never shuffled.
     """
     rms = rows.where(F.col(value_col).isNotNull()).groupBy("run_id").agg(
         F.sqrt(F.avg(F.col(value_col) * F.col(value_col))).alias("_rms")
     )
-    joined = rows.join(rms, "run_id", "left")
+    joined = with_small(rows, rms, "run_id", "left")
     return joined.withColumn(out_col, rms_normalized(F.col(value_col), F.col("_rms"))).drop("_rms")
 
 
@@ -175,6 +176,7 @@ def roc_points(
         buckets=buckets,
         position_col="point_no",
     )
+    totals = bounded(totals, 100_000)
     points = ranked.join(totals, group_cols, "inner").select(
         *group_cols,
         F.col("point_no").cast("int").alias("point_no"),
@@ -241,7 +243,7 @@ def roc_auc_approx(scores: DataFrame, bins: int = 1000, accuracy: int = 20000) -
     cuts = rows.where(F.col("label") == 0.0).groupBy("run_id").agg(
         F.array_sort(F.array_distinct(F.percentile_approx("score", probs, accuracy))).alias("cuts")
     )
-    with_cuts = rows.join(cuts, "run_id", "inner")
+    with_cuts = with_small(rows, cuts, "run_id", "inner", max_rows=10_000)
     # Binary search: the number of cuts strictly below the score, in log2(bins) steps.
     n = F.size("cuts")
     lo = F.lit(0)

@@ -10,6 +10,7 @@ the scoring pass; the metrics are one aggregation of the scored test rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -151,18 +152,23 @@ def compare_models(
         "random_forest",
         "gbt",
     ),
+    parallel_fits: int = 3,
 ) -> DataFrame:
     """Fit every kind on one shared split (non-negative rows, so naive Bayes fits)."""
     settings = settings or JobSettings()
     out_dir = out_dir or fresh_dir(spark, "compare_models")
     split = balanced_split(pixels, settings, allow_negative=False)
-    rows = []
+
+    def one(kind: str):
+        metrics, _ = evaluate_on_split(spark, split, kind, settings, f"{out_dir}/{kind}")
+        return metrics.first()
+
     try:
-        for kind in kinds:
-            metrics, _ = evaluate_on_split(
-                spark, split, kind, settings, f"{out_dir}/{kind}", overwrite=False
-            )
-            rows.extend(metrics.collect())
+        split.frame.count()
+        # Fits are independent given the split; submitting them from a few threads
+        # lets the scheduler overlap their many small iterative jobs.
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            rows = list(pool.map(one, kinds))
     finally:
         split.release()
     return spark.createDataFrame(rows, metrics_row_schema())

@@ -136,19 +136,18 @@ def write_labeled_csv(
 
 
 def upsert_pixel_samples(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the exports into a curated table, one batch per ``period`` of ``exported_at``.
+    """Merge the exports into the curated table, one row per pixel with its latest export.
 
-    Exports are applied oldest period first, as they would land; the result
-    is the same for any cut or order. Returns the curated table read back.
+    The merge gives the same table for any cut of the exports into batches and
+    any order of applying them, so loading a whole export is one merge (one
+    aggregation by ``row_id``); later exports merge in with
+    ``pixclass.operators.curated.merge_exports`` as they land. Returns the
+    curated table read back.
     """
-    pixels = pixel_samples(spark, data_dir)
     table_dir = out_dir or fresh_dir(spark, "curated_pixels")
-    bucket = F.date_trunc(period, "exported_at")
-    periods = [r[0] for r in pixels.select(bucket.alias("p")).distinct().orderBy("p").collect()]
-    for start in periods:
-        curated.merge_exports(spark, table_dir, pixels.where(bucket == F.lit(start)))
+    curated.merge_exports(spark, table_dir, pixel_samples(spark, data_dir))
     return curated.read_curated(spark, table_dir)
 
 

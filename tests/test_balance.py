@@ -79,3 +79,25 @@ def test_odd_tables_keep_row_counts(spark):
     assert sum(r["rows"] for r in feature_validation(pixels).collect()) == n
     ok = eligible_samples(pixels)
     assert ok.where(F.size("features") != 16).count() == 0
+
+
+def test_curated_merge_ignores_cut_order_and_replays(spark, tmp_path):
+    import datetime as dt
+
+    from pixclass.operators import curated
+    from pixclass.sources.tables import PIXEL_SAMPLES
+
+    t0 = dt.datetime(2026, 2, 1)
+    rows = []
+    for px in range(6):
+        for k in range(4):
+            rows.append((f"a:{px}", "MP", 3 + (px + k) % 2, [float(k)] * 16, 550, t0, t0 + dt.timedelta(days=k % 3)))
+    df = spark.createDataFrame(rows, PIXEL_SAMPLES)
+    one = str(tmp_path / "one")
+    curated.merge_exports(spark, one, df)
+    many = str(tmp_path / "many")
+    for k in (2, 0, 1, 2):  # out of order, and one batch applied twice
+        curated.merge_exports(spark, many, df.where(F.dayofmonth("exported_at") == k + 1))
+    a = sorted(curated.read_curated(spark, one).collect())
+    b = sorted(curated.read_curated(spark, many).collect())
+    assert a == b and len(a) == 6
