@@ -33,9 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "jobs write their tables and models below it"
         )
     root = tempfile.mkdtemp(prefix="pixclass-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
