@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixclass.session import fresh_dir
+from pixclass.session import fresh_dir, path_exists
 from pixclass.sources import lines as L
 from pixclass.sources.tables import pixel_lines
 
@@ -51,17 +51,19 @@ def dedupe_landing_lines(
 
 
 def ingest_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the samples and quarantine tables from landed lines; return both read back.
 
-    With ``overwrite`` a rerun replaces both tables with identical contents.
+    Each table is written only when ``out_dir`` does not already hold it
+    complete, so rerunning over the same input and folder leaves both tables
+    as they are; nothing is deleted.
     """
     good, bad = L.ingest(pixel_lines(spark, data_dir))
     base = out_dir or fresh_dir(spark, "ingest_pixel_csv")
-    mode = "overwrite" if overwrite else "errorifexists"
-    good.write.mode(mode).parquet(f"{base}/samples")
-    bad.write.mode(mode).parquet(f"{base}/quarantine")
+    for frame, name in ((good, "samples"), (bad, "quarantine")):
+        if not path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            frame.write.mode("errorifexists").parquet(f"{base}/{name}")
     return spark.read.parquet(f"{base}/samples"), spark.read.parquet(f"{base}/quarantine")
 
 
