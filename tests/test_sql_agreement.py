@@ -62,7 +62,7 @@ def test_upsert_keeps_latest_export(spark, mid_dir):
 
 def test_ingest_rerun_leaves_tables_unchanged(spark, small_dir, tmp_path):
     out = str(tmp_path / "ingest")
-    first = [sorted(t.collect()) for t in lines.ingest_tables(spark, small_dir, out)]
-    again = [sorted(t.collect()) for t in lines.ingest_tables(spark, small_dir, out)]
+    first = [sorted(map(repr, t.collect())) for t in lines.ingest_tables(spark, small_dir, out)]
+    again = [sorted(map(repr, t.collect())) for t in lines.ingest_tables(spark, small_dir, out)]
     assert first == again
     assert len(first[0]) > 0 and len(first[1]) > 0
