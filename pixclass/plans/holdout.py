@@ -27,7 +27,7 @@ from pixclass.plans.samples import (
     SPLIT_CTE,
     balanced_cte,
 )
-from pixclass.session import fresh_dir
+from pixclass.session import concurrent_fits, fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
 
@@ -152,7 +152,7 @@ def compare_models(
         "random_forest",
         "gbt",
     ),
-    parallel_fits: int = 3,
+    parallel_fits: int | None = None,
 ) -> DataFrame:
     """Fit every kind on one shared split (non-negative rows, so naive Bayes fits)."""
     settings = settings or JobSettings()
@@ -167,7 +167,8 @@ def compare_models(
         split.frame.count()
         # Fits are independent given the split; submitting them from a few threads
         # lets the scheduler overlap their many small iterative jobs.
-        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        workers = parallel_fits or min(len(kinds), concurrent_fits(pixels))
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             rows = list(pool.map(one, kinds))
     finally:
         split.release()

@@ -81,3 +81,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df
     return df.repartition(want)
 
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for a scan); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def concurrent_fits(df: DataFrame, small_bytes: int = 1 << 30, most: int = 8) -> int:
+    """How many independent fits on ``df`` to run at once.
+
+    Fits on small inputs are dominated by per-job overhead and overlap well; on
+    large inputs each fit already fills the cluster and caches its own training
+    set, so they run one after another.
+    """
+    return most if estimated_bytes(df) <= small_bytes else 1
