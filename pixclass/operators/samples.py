@@ -48,10 +48,6 @@ def to_samples(pixels: DataFrame, num_cols: int = 16) -> DataFrame:
     )
 
 
-def _bad_value(x: Column) -> Column:
-    return x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-
-
 def problem_of(
     raw_label: Column | str = "raw_label",
     features: Column | str = "features",
@@ -161,3 +157,10 @@ def labeled_csv_lines(
     values = F.transform(head("features", num_cols), lambda x: x.cast("string"))
     line = F.concat_ws(",", F.col("raw_label").cast("string"), F.array_join(values, ","))
     return ok.select("row_id", line.alias("line"))
+
+
+def eligible_decoded(samples: DataFrame, num_cols: int = 16, allow_negative: bool = True) -> DataFrame:
+    """Fit-ready rows of samples whose label is already decoded (0 or 1)."""
+    raw = (F.col("label") + F.lit(LABEL_OFFSET)).cast("int")
+    ok = F.col("label").isin(0.0, 1.0) & eligible_condition(raw, "features", num_cols, allow_negative)
+    return samples.where(ok).select("row_id", "label", head("features", num_cols).alias("features"))

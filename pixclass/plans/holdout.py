@@ -10,6 +10,7 @@ the scoring pass; the metrics are one aggregation of the scored test rows.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pixclass.models import classifiers
 from pixclass.operators.balance import ClassSizes, rebalance, train_test_split
 from pixclass.operators.metrics import metrics_row
-from pixclass.operators.samples import eligible_samples
+from pixclass.operators.samples import eligible_decoded, eligible_samples
 from pixclass.plans.samples import (
     ELIGIBLE_CTE,
     ELIGIBLE_NON_NEGATIVE_CTE,
@@ -29,8 +30,11 @@ from pixclass.plans.samples import (
 )
 from pixclass.session import concurrent_fits, fresh_dir
 from pixclass.settings import JobSettings
+from pixclass.sources.lines import csv_samples
 from pixclass.sources.tables import pixel_samples
 
+log = logging.getLogger(__name__)
+
 # Display names of the model kinds in metric reports.
 REPORT_NAMES = {
     "naive_bayes": "naive_bayes",
@@ -69,9 +73,17 @@ def balanced_split(
     settings: JobSettings,
     allow_negative: bool = True,
     persist: bool = True,
+    decoded: bool = False,
 ) -> SplitSamples:
-    """Eligible samples, rebalanced and split, optionally persisted for reuse."""
-    eligible = eligible_samples(pixels, settings.num_cols, allow_negative=allow_negative)
+    """Eligible samples, rebalanced and split, optionally persisted for reuse.
+
+    ``pixels`` is a typed export (``raw_label``), or with ``decoded`` a sample
+    table whose ``label`` is already decoded, such as samples read from CSV.
+    """
+    if decoded:
+        eligible = eligible_decoded(pixels, settings.num_cols, allow_negative=allow_negative)
+    else:
+        eligible = eligible_samples(pixels, settings.num_cols, allow_negative=allow_negative)
     balanced, sizes = rebalance(eligible, settings.seed)
     split = train_test_split(balanced, settings.seed, settings.train_share)
     if persist:
@@ -126,10 +138,11 @@ def balanced_holdout(
     overwrite: bool = False,
     report_name: str | None = None,
     divisor: float | None = None,
+    decoded: bool = False,
 ) -> DataFrame:
     """The whole job for one model kind; returns the one-row metrics table."""
     settings = settings or JobSettings()
-    split = balanced_split(pixels, settings, allow_negative=(kind != "naive_bayes"))
+    split = balanced_split(pixels, settings, allow_negative=(kind != "naive_bayes"), decoded=decoded)
     try:
         metrics, _ = evaluate_on_split(
             spark, split, kind, settings, model_path, overwrite, report_name, divisor
@@ -175,6 +188,24 @@ def compare_models(
     return spark.createDataFrame(rows, metrics_row_schema())
 
 
+def balanced_holdout_csv(
+    spark: SparkSession,
+    csv_path: str,
+    kind: str = "gbt",
+    settings: JobSettings | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """The job as it first ran: headerless CSV text in, held-out metrics out.
+
+    Lines that do not parse are left out (and counted in the log), as are
+    labels other than 3 and 4 and short or non-finite vectors.
+    """
+    settings = settings or JobSettings()
+    samples, left_out = csv_samples(spark.read.text(csv_path), settings.num_cols)
+    log.warning("balanced_holdout_csv: %d lines left out", left_out.count())
+    return balanced_holdout(spark, samples, kind, settings, model_path, decoded=True)
+
+
 # Entry points over a folder of tables -------------------------------------------------
 
 

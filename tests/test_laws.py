@@ -61,3 +61,16 @@ def test_repeated_texts_get_consecutive_ranks(spark):
         pairs.sort()
         assert [rank for _, rank in pairs] == list(range(1, len(pairs) + 1))
     assert math.isclose(len(by_text[""]), 200)
+
+
+def test_job_runs_from_written_csv_text(spark, small_dir, tmp_path):
+    from pixclass.plans import holdout, samples as sample_jobs
+    from pixclass.sources.lines import csv_samples
+
+    folder = str(tmp_path / "csv")
+    written = sample_jobs.write_labeled_csv(spark, small_dir, folder)
+    read, left_out = csv_samples(spark.read.text(folder))
+    assert read.count() == written.count() and left_out.count() == 0
+    assert read.select("row_id").distinct().count() == read.count()
+    row = holdout.balanced_holdout_csv(spark, folder, "naive_bayes", model_path=str(tmp_path / "m")).collect()[0]
+    assert row.model == "naive_bayes" and row.accuracy >= 0.9
