@@ -28,7 +28,7 @@ from pixclass.plans.samples import (
     SPLIT_CTE,
     balanced_cte,
 )
-from pixclass.session import concurrent_fits, fresh_dir
+from pixclass.session import concurrent_fits, fresh_dir, spread
 from pixclass.settings import JobSettings
 from pixclass.sources.lines import csv_samples
 from pixclass.sources.tables import pixel_samples
@@ -87,7 +87,9 @@ def balanced_split(
     balanced, sizes = rebalance(eligible, settings.seed)
     split = train_test_split(balanced, settings.seed, settings.train_share)
     if persist:
-        split = split.persist(StorageLevel.MEMORY_AND_DISK)
+        # Spread before caching, so fitting and scoring both use every core and the
+        # fit does not repartition the cached rows again.
+        split = spread(split).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitSamples(split, sizes)
 
 
@@ -132,7 +134,7 @@ def metrics_row_schema():
 def balanced_holdout(
     spark: SparkSession,
     pixels: DataFrame,
-    kind: str = "gbt",
+    kind: str | None = None,
     settings: JobSettings | None = None,
     model_path: str | None = None,
     overwrite: bool = False,
@@ -140,8 +142,12 @@ def balanced_holdout(
     divisor: float | None = None,
     decoded: bool = False,
 ) -> DataFrame:
-    """The whole job for one model kind; returns the one-row metrics table."""
+    """The whole job for one model kind; returns the one-row metrics table.
+
+    ``kind`` defaults to ``settings.model`` (boosted trees unless configured).
+    """
     settings = settings or JobSettings()
+    kind = kind or settings.model
     split = balanced_split(pixels, settings, allow_negative=(kind != "naive_bayes"), decoded=decoded)
     try:
         metrics, _ = evaluate_on_split(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from comparison import assert_same_rows, duck_for
 from pixclass.plans import holdout, scoring, training
 
 CASES = [
