@@ -1,6 +1,6 @@
 """Stepwise (full-batch) gradient training of linear SVM and logistic regression.
 
-This is the job's original training rule, kept for exact reproduction:
+The stepwise rule, kept so its results can be reproduced exactly:
 start at w = 0 and, for t = 1..T with eta = 1/sqrt(t),
 
     SVM:       g = -z if z * (w . x) < 1 else 0,   w <- (1 - reg*eta) * w - eta * sum(g x) / n

@@ -1,7 +1,7 @@
 """Confusion counts and the ratios derived from them.
 
-All four counts come from one aggregation (the original job ran a separate
-pass per count). Ratios are fractions and NULL when their denominator is 0.
+All four counts come from one aggregation, not one pass per count. Ratios
+are fractions and NULL when their denominator is 0.
 """
 
 from __future__ import annotations
