@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparison import assert_same_rows, duck_for
-from pixclass.plans import lines, samples, scores
+from pixclass.plans import lines, runs, samples, scores
 
 CASES = [
     (samples.to_samples, samples.SAMPLE_ROWS_SQL),
@@ -43,6 +43,7 @@ CASES = [
     (scores.roc_curve, scores.RUN_ROC_SQL),
     (scores.roc_auc, scores.RUN_AUC_SQL),
     (scores.margin_roc_report, scores.NORMALIZED_ROC_SQL),
+    (runs.settings_validation, runs.SETTINGS_CHECK_SQL),
 ]
 
 
