@@ -161,3 +161,15 @@ FILE_REPORT_SQL = (
     "sum(copies)::BIGINT AS copies, min(first_arrived_at) AS first_arrived_at, "
     "max(last_arrived_at) AS last_arrived_at FROM graded GROUP BY src_file"
 )
+_FIELD_OK = (
+    "regexp_full_match(f, '[\\x00-\\x20]*[+-]?(NaN|Infinity|(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+    "([eE][+-]?[0-9]+)?[fFdD]?))[\\x00-\\x20]*')"
+)
+QUARANTINE_SQL = (
+    f"WITH {FIRST_COPIES_SQL}, bad AS (SELECT *, list_position(list_transform(fields[1:17], "
+    f"lambda f: NOT {_FIELD_OK}), true) AS pos FROM graded WHERE NOT good) "
+    "SELECT src_file, line_no, line, copies, CASE WHEN len(fields) = 0 THEN 'no fields' "
+    "WHEN pos = 1 THEN 'label field is not a number: ' || substr(fields[1], 1, 40) "
+    "ELSE 'feature field ' || CAST(pos - 1 AS VARCHAR) || ' is not a number: ' || "
+    "substr(fields[pos], 1, 40) END AS reason FROM bad"
+)

@@ -31,6 +31,7 @@ CASES = [
     (lines.dedupe_landing_lines, lines.LANDING_POSITIONS_SQL),
     (lines.ingest_pixel_csv, lines.INGESTED_SAMPLES_SQL),
     (lines.file_ingest_report, lines.FILE_REPORT_SQL),
+    (lines.quarantine_bad_lines, lines.QUARANTINE_SQL),
     (scores.latest_scores, scores.LATEST_ROWS_SQL),
     (scores.confusion_counts, scores.RUN_COUNTS_SQL),
     (scores.accuracy, scores.RUN_ACCURACY_SQL),
