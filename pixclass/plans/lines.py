@@ -173,3 +173,6 @@ QUARANTINE_SQL = (
     "ELSE 'feature field ' || CAST(pos - 1 AS VARCHAR) || ' is not a number: ' || "
     "substr(fields[pos], 1, 40) END AS reason FROM bad"
 )
+GOOD_LINES_PER_LABEL_SQL = (
+    f"WITH {FIRST_COPIES_SQL} SELECT label, count(*)::BIGINT AS rows FROM graded WHERE good GROUP BY label"
+)
