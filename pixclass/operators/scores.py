@@ -260,7 +260,9 @@ def roc_auc_approx(scores: DataFrame, bins: int = 1000, accuracy: int = 20000) -
             ),
         )
         step //= 2
-    exact = F.array_contains("cuts", F.col("score"))
+    # The only cut that can equal the score is the first one not below it.
+    nxt = F.col("_lo") + F.lit(1)
+    exact = (nxt <= n) & (F.element_at("cuts", nxt) == F.col("score"))
     binned = frame.select(
         "run_id",
         "label",
