@@ -49,3 +49,11 @@ def test_each_line_is_parsed_once(spark, small_dir):
 def test_latest_scores_combine_before_the_shuffle(spark, small_dir):
     text = plan(S.latest_scores(model_scores(spark, small_dir)))
     assert "partial_max_by" in text and nodes(text, "Exchange") == 1
+
+
+def test_copies_of_one_position_combine_before_each_shuffle(spark, small_dir):
+    text = plan(L.first_copies(pixel_lines(spark, small_dir)))
+    assert "partial_min" in text and "partial_count(distinct" in text
+    exchanges = nodes(text, "Exchange")
+    aggregates = nodes(text, "SortAggregate") + nodes(text, "HashAggregate")
+    assert exchanges == 2 and aggregates == 4
