@@ -71,7 +71,7 @@ def test_ingest_stream_matches_batch_across_restart(spark, tmp_path):
     key = ["row_id", "src_file", "line_no", "label", "features"]
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
     assert got.count() == got.select("row_id").distinct().count()
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = SL.read_quarantine(spark, out)
     assert quarantined.count() == bad.count() == 6
 
 
