@@ -200,15 +200,28 @@ def balanced_holdout_csv(
     kind: str = "gbt",
     settings: JobSettings | None = None,
     model_path: str | None = None,
+    on_error: str = "fail",
 ) -> DataFrame:
-    """The job as it first ran: headerless CSV text in, held-out metrics out.
+    """The job from headerless CSV text: parse, rebalance, split, fit, held-out metrics.
 
-    Lines that do not parse are left out (and counted in the log), as are
-    labels other than 3 and 4 and short or non-finite vectors.
+    A line that does not parse (a header, an empty or quoted field, a word)
+    stops the job by default, with the number of such lines and a few
+    examples; ``on_error='drop'`` leaves them out and logs how many there
+    were. Labels other than 3 and 4 and short or non-finite vectors are left
+    out either way, as for the typed export.
     """
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
     settings = settings or JobSettings()
     samples, left_out = csv_samples(spark.read.text(csv_path), settings.num_cols)
-    log.warning("balanced_holdout_csv: %d lines left out", left_out.count())
+    bad = left_out.count()
+    if bad and on_error == "fail":
+        examples = [f"{r.line[:60]!r}: {r.reason}" for r in left_out.limit(3).collect()]
+        raise ValueError(
+            f"{bad} lines of {csv_path} do not parse, for example " + "; ".join(examples)
+        )
+    if bad:
+        log.warning("balanced_holdout_csv: %d lines left out", bad)
     return balanced_holdout(spark, samples, kind, settings, model_path, decoded=True)
 
 
