@@ -101,3 +101,44 @@ def test_curated_merge_ignores_cut_order_and_replays(spark, tmp_path):
     a = sorted(curated.read_curated(spark, one).collect())
     b = sorted(curated.read_curated(spark, many).collect())
     assert a == b and len(a) == 6
+
+
+def test_snapshot_refuses_an_existing_folder_unless_asked(spark, small_dir, tmp_path):
+    from pixclass.plans import samples as sample_jobs
+
+    path = str(tmp_path / "snap")
+    first = sample_jobs.snapshot_split(spark, small_dir, out_dir=path)
+    n = first.count()
+    with pytest.raises(Exception, match="already exists"):
+        sample_jobs.snapshot_split(spark, small_dir, out_dir=path)
+    again = sample_jobs.snapshot_split(spark, small_dir, out_dir=path, overwrite=True)
+    assert again.count() == n
+    assert {r.split for r in again.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_validation_fails_when_no_row_can_be_fitted(spark, tmp_path):
+    import datetime as dt
+
+    from pixclass.operators.samples import split_valid
+    from pixclass.sources.tables import PIXEL_SAMPLES
+
+    t0 = dt.datetime(2026, 3, 1)
+    # made-up rows, each with one defect
+    rows = [
+        ("a", "MP", None, [1.0] * 16, 550, t0, t0),
+        ("b", "MP", 5, [1.0] * 16, 550, t0, t0),
+        ("c", "MP", 3, None, 550, t0, t0),
+        ("d", "MP", 4, [1.0] * 4, 550, t0, t0),
+        ("e", "MP", 3, [float("nan")] + [1.0] * 15, 550, t0, t0),
+    ]
+    kept, rejected = split_valid(spark.createDataFrame(rows, PIXEL_SAMPLES))
+    assert kept.count() == 0
+    assert sorted(r.problem for r in rejected.collect()) == [
+        "non_finite", "null_features", "null_label", "other_label", "short_features"
+    ]
+    from pixclass.plans import samples as sample_jobs
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, PIXEL_SAMPLES).write.parquet(str(folder / "pixel_samples.parquet"))
+    with pytest.raises(ValueError, match="no pixel row can be fitted"):
+        sample_jobs.validate_pixel_samples(spark, str(folder), out_dir=str(tmp_path / "out"))
