@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixclass.functions.sampling import uniform_sql
 from pixclass.operators import balance, curated, samples
 from pixclass.session import fresh_dir
 from pixclass.settings import JobSettings
@@ -157,7 +158,7 @@ def upsert_pixel_samples(
 
 
 def _draw_sql(salt: str) -> str:
-    return f"(('0x' || substr(md5('{SEED}:{salt}:' || row_id), 1, 8))::BIGINT / 4294967296e0)"
+    return uniform_sql(SEED, salt, "row_id")
 
 
 SAMPLES_CTE = (
