@@ -54,6 +54,7 @@ _SIGNED_RAW = ("LinearSVCModel", "LogisticRegressionModel", "GBTClassificationMo
 
 
 def with_vectors(samples: DataFrame, features_col: str = "features") -> DataFrame:
+    """Add ``features_vec``, the features array as an ML vector (a JVM conversion)."""
     return samples.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
 
 
@@ -170,6 +171,7 @@ def fit(
 
 
 def final_stage(model: PipelineModel):
+    """The fitted estimator at the end of a model pipeline."""
     return model.stages[-1]
 
 
@@ -203,5 +205,6 @@ def save(model: PipelineModel, path: str, overwrite: bool = False) -> str:
 
 
 def load(path: str) -> PipelineModel:
+    """Load a model saved by ``save``."""
     return PipelineModel.load(path)
 

@@ -31,6 +31,7 @@ RAW_LABELS = (3, 4)
 
 
 def decoded_label(raw_label: Column | str = "raw_label", offset: float = LABEL_OFFSET) -> Column:
+    """The raw label minus the offset, as a double named ``label``."""
     col = F.col(raw_label) if isinstance(raw_label, str) else raw_label
     return (col.cast("double") - F.lit(float(offset))).alias("label")
 

@@ -53,6 +53,7 @@ def run_confusion(scores: DataFrame, positive_label: Column | float = 1.0) -> Da
 
 
 def run_metrics(scores: DataFrame, positive_label: Column | float = 1.0) -> DataFrame:
+    """Confusion counts and ratios per run over already-selected score rows."""
     return with_ratios(run_confusion(scores, positive_label))
 
 
@@ -142,6 +143,7 @@ def weighted_scores(scores: DataFrame, pond: float = 0.5) -> DataFrame:
 
 
 def weighted_margin_normalization(scores: DataFrame, pond: float = 0.5) -> DataFrame:
+    """Weighted margins normalised per run by their RMS, with weighted labels and weights."""
     rows = weighted_scores(scores, pond)
     return normalize_column(rows, "weighted_score").select(
         "score_id", "run_id", "normalized", "weighted_label", "weight"
@@ -205,6 +207,7 @@ def roc_points(
 
 
 def roc_curve(rows: DataFrame, value_col: str = "score", buckets: int = 256) -> DataFrame:
+    """ROC points per run: ``run_id, point_no, threshold, fpr, tpr``."""
     return roc_points(rows, value_col, buckets=buckets).select(
         "run_id", "point_no", "threshold", "fpr", "tpr"
     )

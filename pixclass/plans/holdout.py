@@ -115,6 +115,7 @@ def evaluate_on_split(
 
 
 def metrics_row_schema():
+    """Schema of the one-row metrics table of the hold-out jobs."""
     from pyspark.sql import types as T
 
     return T.StructType(

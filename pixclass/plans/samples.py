@@ -181,6 +181,7 @@ ELIGIBLE_NON_NEGATIVE_CTE = (
 
 
 def balanced_cte(source: str) -> str:
+    """DuckDB CTEs ending in ``balanced``: the rebalanced rows of ``source``."""
     return (
         f"sizes AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, "
         f"count(*) FILTER (WHERE label = 1) AS n1 FROM {source}), "

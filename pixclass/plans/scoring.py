@@ -78,6 +78,7 @@ def score_lines(
 
 
 def scoreable(samples: DataFrame, allow_negative: bool) -> DataFrame:
+    """Parsed lines with at least 16 finite values (and non-negative ones unless allowed)."""
     feats = F.col("features")
     ok = (
         feats.isNotNull()
@@ -90,6 +91,7 @@ def scoreable(samples: DataFrame, allow_negative: bool) -> DataFrame:
 
 
 def score_parsed_lines(model, samples: DataFrame, allow_negative: bool, out_path: str | None = None):
+    """Score parsed landed lines with ``model``; optionally write and read back the result."""
     rows = scoreable(samples, allow_negative)
     scored = classifiers.score(model, rows.select("row_id", "label", "features")).select(
         "row_id", "label", "prediction"

@@ -73,6 +73,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -85,16 +86,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pixel_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed pixel export."""
     return read_table(spark, data_dir, "pixel_samples")
 
 
 def pixel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV lines."""
     return read_table(spark, data_dir, "pixel_lines")
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins written by earlier scoring runs."""
     return read_table(spark, data_dir, "model_scores")
 
 
 def run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured training runs."""
     return read_table(spark, data_dir, "run_settings")

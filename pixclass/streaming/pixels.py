@@ -40,6 +40,7 @@ def upsert_stream(
 
 
 def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of the curated table (empty before the first merge)."""
     table = curated.read_curated(spark, table_dir)
     if table is None:
         return spark.createDataFrame([], PIXEL_SAMPLES)

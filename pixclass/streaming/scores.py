@@ -118,6 +118,7 @@ def evaluate_stream(
 
 
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest per-run report written by ``evaluate_stream``."""
     snap = latest_snapshot(spark, f"{out_dir}/report")
     if snap is None:
         return spark.createDataFrame(
