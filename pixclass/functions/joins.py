@@ -24,6 +24,8 @@ def bounded(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(local)
 
 
-def with_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 100_000) -> DataFrame:
+def with_small(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 100_000
+) -> DataFrame:
     """Join ``big`` with a per-group summary, broadcasting the summary when its size allows."""
     return big.join(bounded(small, max_rows), on, how)

@@ -287,7 +287,8 @@ def naive_bayes_model_ctes(train_source: str) -> str:
         f"nb_train AS (SELECT label, features AS x FROM {train_source}), "
         "class_rows AS (SELECT label, count(*) AS n_c FROM nb_train GROUP BY label), "
         "total AS (SELECT sum(n_c) AS n FROM class_rows), "
-        f"sums AS (SELECT t.label, idx.j, sum(t.x[idx.j]) AS s FROM nb_train t, {_IDX} GROUP BY t.label, idx.j), "
+        f"sums AS (SELECT t.label, idx.j, sum(t.x[idx.j]) AS s FROM nb_train t, {_IDX} "
+        "GROUP BY t.label, idx.j), "
         "class_sums AS (SELECT label, sum(s) AS tot FROM sums GROUP BY label), "
         "theta AS (SELECT s.label, list(ln(s.s + 1) - ln(c.tot + 16) ORDER BY s.j) AS lt "
         "FROM sums s JOIN class_sums c USING (label) GROUP BY s.label), "
@@ -330,9 +331,10 @@ def _metrics_sql(model: str, scored: str) -> str:
         "count(*) FILTER (WHERE label = 0)::BIGINT AS negatives, "
         "count(*) FILTER (WHERE label = 1 AND score > 0)::BIGINT AS tp, "
         "count(*) FILTER (WHERE label = 0 AND NOT score > 0)::BIGINT AS tn, "
-        "(count(*) FILTER (WHERE label = 1 AND score > 0) + count(*) FILTER (WHERE label = 0 AND NOT score > 0))"
-        "::DOUBLE / nullif(count(*), 0) AS accuracy, "
-        "count(*) FILTER (WHERE label = 1 AND score > 0)::DOUBLE / nullif(count(*) FILTER (WHERE label = 1), 0) "
+        "(count(*) FILTER (WHERE label = 1 AND score > 0) "
+        "+ count(*) FILTER (WHERE label = 0 AND NOT score > 0))::DOUBLE / nullif(count(*), 0) AS accuracy, "
+        "count(*) FILTER (WHERE label = 1 AND score > 0)::DOUBLE "
+        "/ nullif(count(*) FILTER (WHERE label = 1), 0) "
         "AS sensitivity, count(*) FILTER (WHERE label = 0 AND NOT score > 0)::DOUBLE / "
         f"nullif(count(*) FILTER (WHERE label = 0), 0) AS specificity FROM {scored}"
     )

@@ -185,8 +185,10 @@ def balanced_cte(source: str) -> str:
     return (
         f"sizes AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, "
         f"count(*) FILTER (WHERE label = 1) AS n1 FROM {source}), "
-        "keep AS (SELECT CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n0) END AS p0, "
-        "CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n1) END AS p1 FROM sizes), "
+        "keep AS (SELECT "
+        "CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n0) END AS p0, "
+        "CASE WHEN least(n0, n1) = 0 THEN 0.0 ELSE least(1.0, least(n0, n1)::DOUBLE / n1) END AS p1 "
+        "FROM sizes), "
         f"balanced AS (SELECT s.row_id, s.label, s.features FROM {source} s, keep "
         f"WHERE (s.label = 0 AND {_draw_sql('balance')} < keep.p0) "
         f"OR (s.label = 1 AND {_draw_sql('balance')} < keep.p1))"

@@ -168,7 +168,8 @@ LATEST_RUN_REPORT_SQL = (
     "count(*) FILTER (WHERE label <> p AND prediction = label)::BIGINT AS tn FROM rows GROUP BY run_id) "
     "SELECT run_id, positives, negatives, tp, tn, "
     "(tp + tn)::DOUBLE / nullif(positives + negatives, 0) AS accuracy, "
-    "tp::DOUBLE / nullif(positives, 0) AS sensitivity, tn::DOUBLE / nullif(negatives, 0) AS specificity FROM c"
+    "tp::DOUBLE / nullif(positives, 0) AS sensitivity, "
+    "tn::DOUBLE / nullif(negatives, 0) AS specificity FROM c"
 )
 RUN_RMS_SQL = (
     f"WITH {DISTINCT_SCORES_CTE} SELECT run_id, count(*)::BIGINT AS scores, "

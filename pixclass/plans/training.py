@@ -220,7 +220,9 @@ _WEIGHT_ROWS = (
     "SELECT CAST(idx.j - 1 AS INTEGER) AS feature_index, weights.w[idx.j] AS weight "
     "FROM weights, (SELECT range AS j FROM range(1, 17)) idx"
 )
-SVM_GD_WEIGHTS_SQL = f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'hinge', 0.01)} {_WEIGHT_ROWS}"
+SVM_GD_WEIGHTS_SQL = (
+    f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'hinge', 0.01)} {_WEIGHT_ROWS}"
+)
 LOGISTIC_GD_WEIGHTS_SQL = (
     f"WITH RECURSIVE {ELIGIBLE_CTE}, {stepwise_ctes('eligible', 'logistic', 0.0)} {_WEIGHT_ROWS}"
 )
