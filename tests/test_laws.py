@@ -92,3 +92,15 @@ def test_csv_job_fails_on_bad_lines_unless_asked_to_drop(spark, tmp_path):
         spark, str(folder), "naive_bayes", model_path=str(tmp_path / "m"), on_error="drop"
     ).collect()[0]
     assert row.positives + row.negatives > 0
+
+
+def test_delivered_samples_and_left_out_lines_cover_every_line(spark, mid_dir):
+    lines = pixel_lines(spark, mid_dir)
+    samples, left_out = L.read_labeled_csv(lines)
+    distinct = lines.select("line_id").distinct().count()
+    assert samples.count() + left_out.count() == distinct
+    assert samples.select("line_id").distinct().count() == samples.count()
+    labels = {r.line_id: r.label for r in L.decode_label(lines).collect()}
+    assert all(
+        repr(labels[r.line_id]) == repr(r.label) for r in samples.select("line_id", "label").collect()
+    )
