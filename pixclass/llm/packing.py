@@ -25,19 +25,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixclass.llm.storage import materialize, table
+from pixclass.llm.words import WordIds
 
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 300_000
 OUTPUT_BYTES = 8 << 20
 PIECE = "doc_id long, piece int, start long, length long, ids binary, part int, place long"
 
 
-class WordIds(dict):
-    """Token ids, as little-endian bytes, of words with the space before them; found once and then kept."""
+class ByteEncoder:
+    """Byte-level BPE ids of texts, as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, vocabulary: bytes):
-        super().__init__()
         file = json.loads(vocabulary)
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -45,27 +44,24 @@ class WordIds(dict):
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(map(byte.get, t)): i for t, i in file["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        starts = np.zeros(self.encoding.max_token_value + 1, bool)
+        starts[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+        self.words = WordIds(lambda words: self._ids(" " + words), starts)
 
-    def whole(self, text: str) -> bytes:
-        return np.asarray(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.whole(" " + word)
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.asarray(self.encoding.encode(text, allowed_special="all"), "<u4")
 
     def encode(self, text: str) -> bytes:
-        """The text's ids. No token spans a word's end and a single space, so words are looked up one by one."""
+        """The text's ids; where spaces stand alone, they belong to the word after them."""
         if "  " in text or text.endswith(" "):
-            return self.whole(text)
+            return self._ids(text).tobytes()
         first, *words = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, words))
+        return self._ids(first).tobytes() + self.words(words)
 
 
 @lru_cache(maxsize=1)
-def _word_ids(vocabulary: bytes) -> WordIds:
-    return WordIds(vocabulary)
+def _encoder(vocabulary: bytes) -> ByteEncoder:
+    return ByteEncoder(vocabulary)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -81,13 +77,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(sent.value)
+        encoder = _encoder(sent.value)
         part, placed = TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
         rows, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(text.as_py() or "") + end
+                ids = encoder.encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 stops = range(total % capacity or capacity, total + 1, capacity)
                 start = 0
@@ -128,7 +124,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
         moves.append((length, ranks[length], pieces, first, offset))
         ranks[length] += pieces
         left[length] -= pieces
-        
+
     def free(gap: int, first: int, pieces: int) -> None:
         if gap:
             gaps[gap].append((first, pieces))
