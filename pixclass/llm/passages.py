@@ -25,8 +25,6 @@ from pixclass.llm.storage import materialize, table
 
 SEED_WORDS = 5
 WINDOW = 16
-#: Fifty words have at least two seeds, also after an edit; a single common phrase is no passage.
-LEAST_SEEDS = 2
 #: Words kept on both sides of a chain; a passage cannot reach further without another seed, edits aside.
 MARGIN = 32
 #: Slices of a document begin and end at multiples of this, so that chains share them.
@@ -89,11 +87,7 @@ def _chains(links: DataFrame) -> DataFrame:
             rows = []
             for a, b in zip(pair, np.r_[pair[1:], len(run)]):
                 part = slice(a, b)
-                if weight[part].sum() < LEAST_SEEDS:
-                    continue
                 for kept in best_chains(x[first[part]], x[last[part]], y[first[part]], y[last[part]], weight[part]):
-                    if weight[a + kept].sum() < LEAST_SEEDS:
-                        continue
                     at = np.unique(np.r_[first[a + kept], last[a + kept]])
                     rows.append((doc[run[a]], source[run[a]], x[at], y[at]))
             if rows:
