@@ -6,7 +6,8 @@ occurrence (smallest ``doc_id``) only, which keeps the links in proportion to
 the text however many documents share a passage, and always leaves one copy
 untouched. The links between two documents are chained in order of both texts:
 a Fenwick tree holds the best chain so far that ends before any word of the
-source, less a cost for the words skipped. Each chain is then aligned on the
+source, less a cost for the words skipped. A seed whose neighbouring words differ
+on both sides is a common phrase and starts no link. Each chain is then aligned on the
 words of both documents, and a passage counts if enough of its words match.
 """
 
@@ -25,6 +26,7 @@ from pixclass.llm.storage import materialize, table
 
 SEED_WORDS = 5
 WINDOW = 16
+CONTEXT_WORDS = 3
 #: Words kept on both sides of a chain; a passage cannot reach further without another seed, edits aside.
 MARGIN = 32
 #: Slices of a document begin and end at multiples of this, so that chains share them.
@@ -43,21 +45,34 @@ def word_starts(text: str) -> np.ndarray:
     return np.r_[np.flatnonzero(~blank & np.r_[True, blank[:-1]][: len(blank)]), len(codes)].astype(np.int32)
 
 
-def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions and hashes of the seeds of a text: the least hash of every window of shingles."""
+def _mix(single: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of ``words`` words."""
+    mixed = np.zeros(max(0, len(single) - words + 1), np.uint64)
+    for i in range(words):
+        mixed = (mixed ^ single[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word positions, hashes and contexts of a text's seeds: the least hash of every window of shingles.
+
+    A context holds 16 bits for the ``CONTEXT_WORDS`` before the seed and 16 for those after it.
+    """
     words = text.lower().encode("utf-8", "replace").split()
     count = len(words) - SEED_WORDS + 1
     if count <= 0:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
     single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = np.zeros(count, np.uint64)
-    for i in range(SEED_WORDS):
-        mixed = (mixed ^ single[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
+    mixed = _mix(single, SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, count))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    at = at[(at == 0) | (mixed[at] != mixed[at - 1])]  # one word over and over gives one seed
-    return at.astype(np.int32), mixed[at].view(np.int64)
+    order = np.lexsort((at, mixed[at]))
+    again = (np.diff(mixed[at[order]]) == 0) & (np.diff(at[order]) < WINDOW)
+    at = np.delete(at, order[1:][again])  # a few words over and over give one seed, where they begin
+    near = np.pad(_mix(single, CONTEXT_WORDS) >> np.uint64(48), (CONTEXT_WORDS, SEED_WORDS + CONTEXT_WORDS))
+    context = near[at] << np.uint64(16) | near[at + SEED_WORDS + CONTEXT_WORDS]
+    return at.astype(np.int32), mixed[at].view(np.int64), context.astype(np.uint32).view(np.int32)
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
@@ -66,19 +81,22 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
             ids = batch.column(0).to_numpy()
             found = [seeds(text.as_py()) for text in batch.column(1)]
             if found:
-                at, hashes = (np.concatenate(x) for x in zip(*found))
+                columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 doc = np.repeat(ids, [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at), pa.array(hashes)], ["doc", "at", "seed"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc), *columns], ["doc", "at", "seed", "context"])
 
-    return docs.mapInArrow(find, "doc long, at int, seed long")
+    return docs.mapInArrow(find, "doc long, at int, seed long, context int")
 
 
 def _chains(links: DataFrame) -> DataFrame:
-    """``(doc, source, xs, ys)``: matching word positions in both documents, chained in order."""
-    dealt = links.repartition("doc", "source").sortWithinPartitions("doc", "source", "x", "y")
+    """``(doc, source, xs, ys)``: matching word positions in both documents, chained in order.
+
+    Where near copies have many sources for one passage, only the chains with the most seeds stay.
+    """
+    dealt = links.repartition("doc").sortWithinPartitions("doc", "source", "x", "y")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, source, x, y in _whole_pairs(batches):
+        for doc, source, x, y in _whole_documents(batches):
             turn = (np.diff(doc) != 0) | (np.diff(source) != 0)
             run = np.flatnonzero(np.r_[True, turn | (np.diff(y - x) != 0) | (np.diff(x) > GAP)])
             weight = np.diff(np.r_[run, len(x)])
@@ -89,7 +107,8 @@ def _chains(links: DataFrame) -> DataFrame:
                 part = slice(a, b)
                 for kept in best_chains(x[first[part]], x[last[part]], y[first[part]], y[last[part]], weight[part]):
                     at = np.unique(np.r_[first[a + kept], last[a + kept]])
-                    rows.append((doc[run[a]], source[run[a]], x[at], y[at]))
+                    rows.append((doc[run[a]], source[run[a]], x[at], y[at], int(weight[a + kept].sum())))
+            rows = _uncovered(rows)
             if rows:
                 doc_, source_, xs, ys = zip(*rows)
                 kind = pa.list_(pa.int32())
@@ -103,8 +122,22 @@ def _chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The sorted links again, cut only between pairs of documents; a pair has no more links than a text has seeds."""
+def _uncovered(chains: list[tuple]) -> list[tuple]:
+    """``(doc, source, xs, ys)`` of the chains that lie in no stretch of their document that a stronger one spans."""
+    kept, spans, now = [], [], None
+    for doc, source, xs, ys, seeds_ in sorted(chains, key=lambda c: (c[0], -c[4], c[1])):
+        if doc != now:
+            now, spans = doc, []
+        if any(low <= xs[0] and xs[-1] <= high for low, high in spans):
+            continue
+        if seeds_ > 2:
+            spans.append((xs[0] - WINDOW, xs[-1] + WINDOW))
+        kept.append((doc, source, xs, ys))
+    return kept
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The sorted links again, cut only between documents; one has no more links than its text has seeds."""
     held = None
     for batch in batches:
         now = [c.to_numpy() for c in batch.columns]
@@ -112,7 +145,7 @@ def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
             now = [np.concatenate(x) for x in zip(held, now)]
         if not len(now[0]):
             continue
-        last = int(np.flatnonzero((now[0] == now[0][-1]) & (now[1] == now[1][-1]))[0])
+        last = int(np.searchsorted(now[0], now[0][-1]))
         held = [c[last:] for c in now]
         if last:
             yield [c[:last] for c in now]
@@ -254,13 +287,19 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     passage belong to it), ``n_words``, ``source_doc_id``, ``similarity`` (the share
     of equal words) and ``text_hash``. Words are compared in lower case. Rows
     without id or text take no part; rows of one ``doc_id`` are one document and
-    not compared with each other. Other columns are ignored.
+    not compared with each other. Of a stretch that repeats the same few words over
+    and over, only the beginning is sure to be found. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
     found = materialize(_seed_rows(texts), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-    first = first.where("first.doc < last").select("seed", F.col("first.doc").alias("source"), F.col("first.at").alias("y"))
-    links = found.join(first, "seed").where("doc <> source").select("doc", "source", F.col("at").alias("x"), "y")
+    first = found.groupBy("seed").agg(F.min(F.struct("doc", "at", "context")).alias("first"), F.max("doc").alias("last"))
+    first = first.where("first.doc < last").select(
+        "seed", F.col("first.doc").alias("source"), F.col("first.at").alias("y"), F.col("first.context").alias("other")
+    )
+    differs = F.col("context").bitwiseXOR(F.col("other"))
+    alike = (differs.bitwiseAND(F.lit(0xFFFF)) == 0) | (F.shiftrightunsigned(differs, 16) == 0)
+    links = found.join(materialize(first, "first-seeds"), "seed").where((F.col("doc") != F.col("source")) & alike)
+    links = links.select("doc", "source", F.col("at").alias("x"), "y")
     chains = _chains(links)
 
     def edge(column: str, end: bool):
