@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixclass.models import linear_gd
-from pixclass.session import path_exists, spread
+from pixclass.session import fixed_placement, path_exists
 from pixclass.settings import JobSettings
 
 VECTOR_COL = "features_vec"
@@ -117,12 +117,14 @@ def fit(
     train: DataFrame,
     settings: JobSettings | None = None,
     divisor: float | None = None,
+    placed: bool = False,
 ) -> PipelineModel:
     """Fit one kind on ``label, features`` rows; raise at once on an empty training set.
 
     With ``divisor`` the features are divided by it inside the saved pipeline
     (an ``ElementwiseProduct`` stage), so training and every later scoring of
-    the reloaded model apply the same scaling.
+    the reloaded model apply the same scaling. Rows that are not ``placed`` yet
+    (see ``fixed_placement``) are placed and cached, so that a seed fixes the model.
     """
     settings = settings or JobSettings()
     d = settings.num_cols
@@ -133,11 +135,11 @@ def fit(
             raise ValueError("feature scaling is offered for pyspark.ml estimators only")
         loss = "hinge" if kind == "svm_gd" else "logistic"
         reg = settings.svm_reg if kind == "svm_gd" else 0.0
-        w = linear_gd.fit_stepwise(train, loss, settings.linear_iterations, reg, d)
+        w = linear_gd.fit_stepwise(train, loss, settings.linear_iterations, reg, d, placed)
         return linear_gd.linear_model(w)
-    rows = spread(with_vectors(train.select("label", "features"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rows = with_vectors((train if placed else fixed_placement(train)).select("label", "features"))
+    if not placed:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             raise ValueError("the training set is empty: no eligible row to fit")
@@ -167,7 +169,8 @@ def fit(
             est.setFeaturesCol(STANDARDIZED_COL)
         return Pipeline(stages=stages + [est]).fit(rows)
     finally:
-        rows.unpersist()
+        if not placed:
+            rows.unpersist()
 
 
 def final_stage(model: PipelineModel):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from pixclass.session import spread
+from pixclass.session import fixed_placement
 
 BLOCK_SCHEMA = "n long, X binary, y binary"
 
@@ -45,9 +45,9 @@ def _blocks_of(num_features: int):
     return build
 
 
-def training_blocks(samples: DataFrame, num_features: int) -> DataFrame:
+def training_blocks(samples: DataFrame, num_features: int, placed: bool = False) -> DataFrame:
     """Cache ``label, features`` rows as dense blocks of float64 (one row per block)."""
-    rows = spread(samples.select("label", "features"))
+    rows = (samples if placed else fixed_placement(samples)).select("label", "features")
     return rows.mapInPandas(_blocks_of(num_features), BLOCK_SCHEMA).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -68,7 +68,7 @@ def _partial_gradient(loss: str, w: np.ndarray, num_features: int):
                     with np.errstate(over="ignore"):
                         g = 1.0 / (1.0 + np.exp(-m)) - y
                 acc += g @ X
-        yield pd.DataFrame({"g": [acc.tobytes()]})
+        yield pd.DataFrame({"g": [acc]})
 
     return step
 
@@ -79,11 +79,12 @@ def fit_stepwise(
     iterations: int = 100,
     reg: float = 0.0,
     num_features: int = 16,
+    placed: bool = False,
 ) -> np.ndarray:
     """Weights after ``iterations`` full-batch steps (``loss`` is 'hinge' or 'logistic')."""
     if loss not in ("hinge", "logistic"):
         raise ValueError(f"loss must be 'hinge' or 'logistic', not {loss!r}")
-    blocks = training_blocks(samples, num_features)
+    blocks = training_blocks(samples, num_features, placed)
     try:
         n = blocks.agg(F.sum("n")).first()[0] or 0
         if n == 0:
@@ -91,12 +92,8 @@ def fit_stepwise(
         w = np.zeros(num_features)
         for t in range(1, iterations + 1):
             eta = 1.0 / math.sqrt(t)
-            parts = blocks.mapInPandas(
-                _partial_gradient(loss, w.copy(), num_features), "g binary"
-            ).collect()
-            total = np.zeros(num_features)
-            for row in parts:
-                total += np.frombuffer(row["g"], dtype=np.float64)
+            parts = blocks.mapInPandas(_partial_gradient(loss, w.copy(), num_features), "g array<double>").collect()
+            total = np.sum([row["g"] for row in parts], axis=0)
             w = (1.0 - reg * eta) * w - eta * total / n
         return w
     finally:

@@ -28,7 +28,7 @@ from pixclass.plans.samples import (
     SPLIT_CTE,
     balanced_cte,
 )
-from pixclass.session import concurrent_fits, fresh_dir, spread
+from pixclass.session import fixed_placement, fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.lines import csv_samples
 from pixclass.sources.tables import pixel_samples
@@ -87,9 +87,7 @@ def balanced_split(
     balanced, sizes = rebalance(eligible, settings.seed)
     split = train_test_split(balanced, settings.seed, settings.train_share)
     if persist:
-        # Spread before caching, so fitting and scoring both use every core and the
-        # fit does not repartition the cached rows again.
-        split = spread(split).persist(StorageLevel.MEMORY_AND_DISK)
+        split = fixed_placement(split).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitSamples(split, sizes)
 
 
@@ -105,7 +103,7 @@ def evaluate_on_split(
 ) -> tuple[DataFrame, object]:
     """Fit on the train rows, save, score the test rows; return (metrics row, model)."""
     train, test = split.train, split.test
-    model = classifiers.fit(kind, train, settings, divisor=divisor)
+    model = classifiers.fit(kind, train, settings, divisor=divisor, placed=split.frame.is_cached)
     if model_path:
         classifiers.save(model, model_path, overwrite=overwrite)
     scored = classifiers.score(model, test)
@@ -172,9 +170,9 @@ def compare_models(
         "random_forest",
         "gbt",
     ),
-    parallel_fits: int | None = None,
+    parallel_fits: int = 4,
 ) -> DataFrame:
-    """Fit every kind on one shared split (non-negative rows, so naive Bayes fits)."""
+    """Fit every kind on one shared split (non-negative rows, so naive Bayes fits), ``parallel_fits`` at a time."""
     settings = settings or JobSettings()
     out_dir = out_dir or fresh_dir(spark, "compare_models")
     split = balanced_split(pixels, settings, allow_negative=False)
@@ -187,8 +185,7 @@ def compare_models(
         split.frame.count()
         # Fits are independent given the split; submitting them from a few threads
         # lets the scheduler overlap their many small iterative jobs.
-        workers = parallel_fits or min(len(kinds), concurrent_fits(pixels))
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
             rows = list(pool.map(one, kinds))
     finally:
         split.release()

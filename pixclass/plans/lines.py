@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixclass.session import fresh_dir, path_exists
+from pixclass.session import fresh_dir, next_version
 from pixclass.sources import lines as L
 from pixclass.sources.tables import pixel_lines
 
@@ -55,16 +55,18 @@ def ingest_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the samples and quarantine tables from landed lines; return both read back.
 
-    Each table is written only when ``out_dir`` does not already hold it
-    complete, so rerunning over the same input and folder leaves both tables
-    as they are; nothing is deleted.
+    Every call ingests all lines that have landed and writes both tables as new
+    versions below ``out_dir``, so lines landed since the last call are included
+    and a call that was stopped while writing does no harm; nothing is deleted.
     """
     good, bad = L.ingest(pixel_lines(spark, data_dir))
     base = out_dir or fresh_dir(spark, "ingest_pixel_csv")
+    written = []
     for frame, name in ((good, "samples"), (bad, "quarantine")):
-        if not path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            frame.write.mode("errorifexists").parquet(f"{base}/{name}")
-    return spark.read.parquet(f"{base}/samples"), spark.read.parquet(f"{base}/quarantine")
+        path = next_version(spark, f"{base}/{name}")
+        frame.write.mode("errorifexists").parquet(path)
+        written.append(spark.read.parquet(path))
+    return written[0], written[1]
 
 
 def ingest_pixel_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixclass.functions.ordering import running_totals
 from pixclass.functions.sampling import uniform_sql
 from pixclass.operators import balance, curated, samples
 from pixclass.session import fresh_dir
@@ -265,3 +266,70 @@ LATEST_EXPORTS_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY exported_at DESC, captured_at DESC, "
     "acq_code DESC, raw_label DESC, wavelength_nm DESC, features DESC) AS k FROM pixel_samples) WHERE k = 1"
 )
+
+
+def acquisition_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition: its rows, its share of the training set, and the class balance with and without it."""
+    pixels = pixel_samples(spark, data_dir).withColumn("_ok", samples.eligible_condition())
+    eligible = F.count_if(F.coalesce("_ok", F.lit(False)))
+    healthy = F.count_if(F.coalesce(F.col("_ok") & (F.col("raw_label") == 3), F.lit(False)))
+    total = pixels.agg(eligible.alias("eligible"), healthy.alias("healthy")).first()
+    counts = pixels.groupBy("acq_code").agg(
+        F.count("*").alias("rows"), eligible.alias("eligible_rows"), healthy.alias("healthy_rows")
+    )
+    others = F.lit(total["eligible"]) - F.col("eligible_rows"), F.lit(total["healthy"]) - F.col("healthy_rows")
+    return counts.withColumns(
+        {
+            "healthy_share": F.try_divide("healthy_rows", "eligible_rows"),
+            "training_share": F.try_divide("eligible_rows", F.lit(total["eligible"])),
+            "healthy_share_without": F.try_divide(others[1], others[0]),
+        }
+    )
+
+
+def export_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition: how long exports lag behind capture, and how many come a day late or later."""
+    delay = F.unix_micros("exported_at") - F.unix_micros("captured_at")
+    pixels = pixel_samples(spark, data_dir).select("acq_code", "exported_at", delay.alias("delay"))
+    summary = pixels.groupBy("acq_code").agg(
+        F.count("*").alias("rows"),
+        (F.max("delay") / 1e6).alias("max_delay_s"),
+        F.count_if(F.col("delay") >= 86_400_000_000).alias("late_rows"),
+        F.max("exported_at").alias("last_exported_at"),
+    )
+    counts = pixels.groupBy("acq_code", "delay").agg(F.count("*").alias("copies"))
+    so_far = running_totals(counts, ["acq_code"], "delay", ["copies"])
+    median = so_far.join(summary.select("acq_code", "rows"), "acq_code").where("2 * cum_copies >= rows")
+    median = median.groupBy("acq_code").agg((F.min("delay") / 1e6).alias("median_delay_s"))
+    return summary.join(median, "acq_code").select(
+        "acq_code",
+        "rows",
+        "median_delay_s",
+        "max_delay_s",
+        "late_rows",
+        (F.col("late_rows") / F.col("rows")).alias("late_share"),
+        "last_exported_at",
+    )
+
+
+ACQUISITION_BALANCE_SQL = """
+WITH p AS (
+  SELECT acq_code, raw_label, coalesce(raw_label IN (3, 4) AND len(features) >= 16
+    AND len(list_filter(features[1:16], x -> x IS NOT NULL AND isfinite(x))) = 16, false) AS ok
+  FROM pixel_samples),
+t AS (SELECT count(*) FILTER (ok) AS e, count(*) FILTER (ok AND raw_label = 3) AS h FROM p),
+g AS (SELECT acq_code, count(*) AS rows, count(*) FILTER (ok) AS eligible_rows,
+        count(*) FILTER (ok AND raw_label = 3) AS healthy_rows FROM p GROUP BY acq_code)
+SELECT acq_code, rows, eligible_rows, healthy_rows, healthy_rows / nullif(eligible_rows, 0) AS healthy_share,
+  eligible_rows / nullif(e, 0) AS training_share,
+  (h - healthy_rows) / nullif(e - eligible_rows, 0) AS healthy_share_without
+FROM g, t
+"""
+
+EXPORT_DELAYS_SQL = """
+WITH p AS (SELECT acq_code, exported_at, epoch_us(exported_at) - epoch_us(captured_at) AS d FROM pixel_samples)
+SELECT acq_code, count(*) AS rows, quantile_disc(d, 0.5) / 1e6 AS median_delay_s, max(d) / 1e6 AS max_delay_s,
+  count(*) FILTER (d >= 86400000000) AS late_rows, count(*) FILTER (d >= 86400000000) / count(*) AS late_share,
+  max(exported_at) AS last_exported_at
+FROM p GROUP BY acq_code
+"""

@@ -28,7 +28,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows of the balanced split scored by naive Bayes fitted on the train rows."""
     settings = JobSettings()
     split = balanced_split(pixel_samples(spark, data_dir), settings, allow_negative=False, persist=False)
-    model = classifiers.fit("naive_bayes", split.train, settings)
+    model = classifiers.fit("naive_bayes", split.train, settings, placed=split.frame.is_cached)
     return classifiers.score(model, split.test).select("row_id", "label", "prediction", "score")
 
 
@@ -115,7 +115,7 @@ def holdout_margin_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "holdout_margin_roc")
     split = balanced_split(pixel_samples(spark, data_dir), settings)
     try:
-        model = classifiers.fit("svm_gd", split.train, settings)
+        model = classifiers.fit("svm_gd", split.train, settings, placed=split.frame.is_cached)
         classifiers.save(model, f"{base}/model")
         margins = classifiers.score(model, split.test).select(
             F.lit(0).alias("run_id"), "label", "score"

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and input spreading.
+"""Session helpers: shared work folders, table versions and the placement of training rows.
 
 Jobs that write tables or models put them under a folder that every executor
 can reach. That folder comes from the session's ``spark.checkpoint.dir``; on a
@@ -69,30 +69,34 @@ def write_text_file(spark: SparkSession, path: str, lines: list[str], overwrite:
         out.close()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a training set at least one partition per core.
+def fixed_placement(df: DataFrame, rows_per_partition: int = 1_000_000, least: int = 8) -> DataFrame:
+    """Training rows in an order that follows from the rows alone.
 
-    Large inputs already arrive in many splits and pass through untouched; a
-    table stored as a single row group would otherwise fit on one core.
+    Learners sum and sample by partition, so a model would otherwise change with
+    the files' layout and the cluster's size. Rows go by hash of ``row_id`` into a
+    number of partitions set by their count, and are sorted within each.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    partitions = max(least, -(-df.count() // rows_per_partition))
+    keys = [c for c in ("row_id", "label", "features") if c in df.columns]
+    return df.repartition(partitions, keys[0]).sortWithinPartitions(*keys)
 
 
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """The path of a new version of a table; versions that a stopped write left incomplete are passed over."""
+    numbers = [int(name[1:]) for name, _ in table_versions(spark, table_dir)]
+    return f"{table_dir}/v{max(numbers, default=0) + 1:08d}"
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes for a scan); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-
-def concurrent_fits(df: DataFrame, small_bytes: int = 1 << 30, most: int = 8) -> int:
-    """How many independent fits on ``df`` to run at once.
-
-    Fits on small inputs are dominated by per-job overhead and overlap well; on
-    large inputs each fit already fills the cluster and caches its own training
-    set, so they run one after another.
-    """
-    return most if estimated_bytes(df) <= small_bytes else 1
+def table_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, bool]]:
+    """Names of a table's version folders in order, and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    folders = [st.getPath() for st in fs.listStatus(path)]
+    return sorted(
+        (f.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+        for f in folders
+        if f.getName()[:1] == "v" and f.getName()[1:].isdigit()
+    )

@@ -48,7 +48,6 @@ class JobSettings:
     linear_iterations: int = 100
     svm_reg: float = 0.01
     step_size: float = 0.1
-    label_offset: float = LABEL_OFFSET
 
     def with_(self, **changes) -> "JobSettings":
         return replace(self, **changes)

@@ -6,7 +6,6 @@ import contextlib
 import io
 
 from pixclass.functions.joins import bounded, with_small
-from pixclass.session import concurrent_fits
 
 
 def _plan(df) -> str:
@@ -24,9 +23,3 @@ def test_small_summary_is_broadcast_and_large_one_is_not(spark):
     assert joined.count() == 5000
     kept = bounded(small, max_rows=3)
     assert kept is small
-
-
-def test_fits_overlap_only_on_small_inputs(spark):
-    tiny = spark.range(10)
-    assert concurrent_fits(tiny) > 1
-    assert concurrent_fits(tiny, small_bytes=0) == 1

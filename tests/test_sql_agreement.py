@@ -19,6 +19,8 @@ CASES = [
     (samples.train_test_split, samples.SPLIT_ROWS_SQL),
     (samples.split_class_counts, samples.SPLIT_COUNTS_SQL),
     (samples.snapshot_split, samples.SNAPSHOT_ROWS_SQL),
+    (samples.acquisition_class_profile, samples.ACQUISITION_BALANCE_SQL),
+    (samples.export_latency_profile, samples.EXPORT_DELAYS_SQL),
     (samples.feature_validation, samples.PROBLEM_COUNTS_SQL),
     (samples.feature_width_profile, samples.WIDTH_COUNTS_SQL),
     (samples.scale_features, samples.SCALED_FEATURES_SQL),
