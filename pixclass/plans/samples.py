@@ -315,7 +315,7 @@ def export_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 ACQUISITION_BALANCE_SQL = """
 WITH p AS (
   SELECT acq_code, raw_label, coalesce(raw_label IN (3, 4) AND len(features) >= 16
-    AND len(list_filter(features[1:16], x -> x IS NOT NULL AND isfinite(x))) = 16, false) AS ok
+    AND len(list_filter(features[1:16], lambda x: x IS NOT NULL AND isfinite(x))) = 16, false) AS ok
   FROM pixel_samples),
 t AS (SELECT count(*) FILTER (ok) AS e, count(*) FILTER (ok AND raw_label = 3) AS h FROM p),
 g AS (SELECT acq_code, count(*) AS rows, count(*) FILTER (ok) AS eligible_rows,
