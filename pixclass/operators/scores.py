@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixclass.functions.joins import bounded, with_small
 from pixclass.functions.ordering import running_totals
 from pixclass.operators.metrics import confusion_counts, with_ratios
+from pixclass.session import written
 
 SCORE_COLUMNS = ("score_id", "run_id", "row_id", "label", "score", "scored_at")
 
@@ -78,7 +78,7 @@ def report_from_cells(cells: DataFrame, settings: DataFrame) -> DataFrame:
     The positive label is the run's ``positive_label`` from ``settings``, or 1
     for runs missing there. Runs whose cells are all zero give no row.
     """
-    pos = bounded(settings.select("run_id", "positive_label"), 100_000)
+    pos = settings.select("run_id", "positive_label")
     joined = cells.join(pos, "run_id", "left").withColumn(
         "p", F.coalesce(F.col("positive_label"), F.lit(1.0))
     )
@@ -113,13 +113,13 @@ def rms_normalized(value: Column, rms: Column) -> Column:
 def normalize_column(rows: DataFrame, value_col: str, out_col: str = "normalized") -> DataFrame:
     """Normalise ``value_col`` per run by the run's RMS of that column.
 
-    The RMS is a per-run aggregate (one row per run), broadcast back to the
-    rows after a size check, so a run holding most rows is never shuffled.
+    The RMS is a per-run aggregate (one row per run), written and joined back
+    by its real size, so a run holding most rows is not shuffled.
     """
     rms = rows.where(F.col(value_col).isNotNull()).groupBy("run_id").agg(
         F.sqrt(F.avg(F.col(value_col) * F.col(value_col))).alias("_rms")
     )
-    joined = with_small(rows, rms, "run_id", "left")
+    joined = rows.join(written(rms, "run-rms"), "run_id", "left")
     return joined.withColumn(out_col, rms_normalized(F.col(value_col), F.col("_rms"))).drop("_rms")
 
 
@@ -151,7 +151,7 @@ def weighted_margin_normalization(scores: DataFrame, pond: float = 0.5) -> DataF
 
 
 def roc_points(
-    rows: DataFrame, value_col: str = "score", group_cols: tuple[str, ...] = ("run_id",), buckets: int = 256
+    rows: DataFrame, value_col: str = "score", group_cols: tuple[str, ...] = ("run_id",), rows_per_range: int = 1_000_000
 ) -> DataFrame:
     """ROC points per group from rows with a non-null value and label 0 or 1.
 
@@ -166,6 +166,7 @@ def roc_points(
         F.count_if(F.col("label") == 1.0).alias("pos"),
         F.count_if(F.col("label") == 0.0).alias("neg"),
     )
+    per_value = written(per_value, "labels-per-value")
     totals = per_value.groupBy(*group_cols).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N")
     ).where((F.col("P") > 0) & (F.col("N") > 0))
@@ -175,10 +176,10 @@ def roc_points(
         "threshold",
         measures=["pos", "neg"],
         descending=True,
-        buckets=buckets,
+        rows_per_range=rows_per_range,
         position_col="point_no",
     )
-    totals = bounded(totals, 100_000)
+    totals = written(totals, "class-totals")
     points = ranked.join(totals, group_cols, "inner").select(
         *group_cols,
         F.col("point_no").cast("int").alias("point_no"),
@@ -206,9 +207,9 @@ def roc_points(
     return points.unionByName(origin)
 
 
-def roc_curve(rows: DataFrame, value_col: str = "score", buckets: int = 256) -> DataFrame:
+def roc_curve(rows: DataFrame, value_col: str = "score") -> DataFrame:
     """ROC points per run: ``run_id, point_no, threshold, fpr, tpr``."""
-    return roc_points(rows, value_col, buckets=buckets).select(
+    return roc_points(rows, value_col).select(
         "run_id", "point_no", "threshold", "fpr", "tpr"
     )
 
@@ -246,7 +247,7 @@ def roc_auc_approx(scores: DataFrame, bins: int = 1000, accuracy: int = 20000) -
     cuts = rows.where(F.col("label") == 0.0).groupBy("run_id").agg(
         F.array_sort(F.array_distinct(F.percentile_approx("score", probs, accuracy))).alias("cuts")
     )
-    with_cuts = with_small(rows, cuts, "run_id", "inner", max_rows=10_000)
+    with_cuts = rows.join(written(cuts, "quantile-cuts"), "run_id")
     # Binary search: the number of cuts strictly below the score, in log2(bins) steps.
     n = F.size("cuts")
     lo = F.lit(0)

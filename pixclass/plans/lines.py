@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixclass.session import fresh_dir, next_version
+from pixclass.session import fresh_dir, next_version, written
 from pixclass.sources import lines as L
 from pixclass.sources.tables import pixel_lines
 
@@ -58,15 +58,17 @@ def ingest_tables(
     Every call ingests all lines that have landed and writes both tables as new
     versions below ``out_dir``, so lines landed since the last call are included
     and a call that was stopped while writing does no harm; nothing is deleted.
+    The lines are parsed once, and both tables come from the stored outcome.
     """
-    good, bad = L.ingest(pixel_lines(spark, data_dir))
+    judged = L.with_parsed(L.first_copies(pixel_lines(spark, data_dir)))
+    good, bad = L.split_judged(written(judged, "judged-lines"))
     base = out_dir or fresh_dir(spark, "ingest_pixel_csv")
-    written = []
+    tables = []
     for frame, name in ((good, "samples"), (bad, "quarantine")):
         path = next_version(spark, f"{base}/{name}")
         frame.write.mode("errorifexists").parquet(path)
-        written.append(spark.read.parquet(path))
-    return written[0], written[1]
+        tables.append(spark.read.parquet(path))
+    return tables[0], tables[1]
 
 
 def ingest_pixel_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the checkpoint root and read back.
+
+    Later steps then read it instead of computing it again, and Spark plans joins
+    by its real size: a small summary is broadcast, a large one is not.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm

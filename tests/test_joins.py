@@ -1,11 +1,11 @@
-"""Per-group summaries are broadcast only after their size is checked."""
+"""Stored summaries are joined by their real size."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 
-from pixclass.functions.joins import bounded, with_small
+from pixclass.session import written
 
 
 def _plan(df) -> str:
@@ -17,9 +17,12 @@ def _plan(df) -> str:
 
 def test_small_summary_is_broadcast_and_large_one_is_not(spark):
     big = spark.range(5000).selectExpr("id % 7 AS run_id", "id AS v")
-    small = big.groupBy("run_id").count()
-    joined = with_small(big, small, "run_id", max_rows=10)
+    joined = big.join(written(big.groupBy("run_id").count(), "summary"), "run_id")
     assert "BroadcastHashJoin" in _plan(joined)
     assert joined.count() == 5000
-    kept = bounded(small, max_rows=3)
-    assert kept is small
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16")
+    try:
+        assert "BroadcastHashJoin" not in _plan(big.join(written(big.groupBy("run_id").count(), "summary"), "run_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -39,20 +39,20 @@ def test_written_lines_parse_back_to_the_same_values(spark, mid_dir):
 
 def test_line_keys_are_distinct_stable_and_local_to_their_text(spark, mid_dir):
     lines = pixel_lines(spark, mid_dir)
-    a = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines, buckets=16).collect()}
-    b = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines.repartition(5).orderBy(F.rand(1)), buckets=3).collect()}
+    a = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines, rows_per_range=100).collect()}
+    b = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines.repartition(5).orderBy(F.rand(1)), rows_per_range=400).collect()}
     assert a == b
     assert len(set(a.values())) == len(a)
     extra = spark.createDataFrame(
         [(90_000_000_000 + i, "landing/new.csv", i, None, f"made-up line {i}") for i in range(50)], PIXEL_LINES
     )
-    c = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines.unionByName(extra), buckets=7).collect()}
+    c = {r.line_id: r.row_id for r in L.assign_line_row_ids(lines.unionByName(extra), rows_per_range=200).collect()}
     assert all(c[k] == v for k, v in a.items())
 
 
 def test_repeated_texts_get_consecutive_ranks(spark):
     rows = [(i, "f", i, None, "" if i % 3 else "3,1") for i in range(1, 301)]
-    keys = L.assign_line_row_ids(spark.createDataFrame(rows, PIXEL_LINES), buckets=8).collect()
+    keys = L.assign_line_row_ids(spark.createDataFrame(rows, PIXEL_LINES), rows_per_range=2).collect()
     by_text = {}
     for r in keys:
         text_key, rank = r.row_id.rsplit("-", 1)

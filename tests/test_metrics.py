@@ -70,7 +70,7 @@ def test_auc_equals_pair_count_on_many_runs(spark):
             rows.append((sid, run, f"r{i}", lab, score, T0))
             sid += 1
     table = spark.createDataFrame(rows, MODEL_SCORES)
-    exact = {r.run_id: r.auc for r in S.roc_auc_from_points(S.roc_points(S.score_curve_rows(table), buckets=8)).collect()}
+    exact = {r.run_id: r.auc for r in S.roc_auc_from_points(S.roc_points(S.score_curve_rows(table), rows_per_range=50)).collect()}
     approx = {r.run_id: r.auc_approx for r in S.roc_auc_approx(table).collect()}
     for run in range(5):
         pos = [s for (_, r, _, lab, s, _) in rows if r == run and lab == 1.0]
