@@ -13,6 +13,7 @@ from pixclass.operators import curated, scores as S
 from pixclass.settings import JobSettings
 from pixclass.sources import lines as L
 from pixclass.sources.tables import MODEL_SCORES, PIXEL_LINES, PIXEL_SAMPLES, RUN_SETTINGS
+from pixclass.streaming import common
 from pixclass.streaming import lines as SL
 from pixclass.streaming import pixels as SP
 from pixclass.streaming import scores as SS
@@ -159,3 +160,16 @@ def test_upsert_stream_keeps_latest_export(spark, tmp_path):
     assert got == want
     assert len(got) == 5
     assert all(r["exported_at"] == T0 + dt.timedelta(days=2) for r in got)
+
+
+def test_a_cut_off_snapshot_is_passed_over_and_written_again(spark, tmp_path):
+    table = str(tmp_path / "table")
+    common.write_snapshot(spark.range(3), table, 1)
+    (tmp_path / "table" / "b000000000002" / "stopped").mkdir(parents=True)
+    assert common.latest_snapshot(spark, table).count() == 3
+    assert not common.completed(spark, table, 2)
+    for _ in range(2):  # a replayed batch changes nothing
+        common.write_snapshot(spark.range(5), table, 2)
+    assert common.latest_snapshot(spark, table).count() == 5
+    assert common.latest_snapshot(spark, table, before=2).count() == 3
+    assert common.read_parts(spark, table, spark.range(1).schema).count() == 8
