@@ -189,6 +189,7 @@ def roc_points(
         F.col("pos"),
         F.col("neg"),
         F.col("cum_pos"),
+        F.col("cum_neg"),
         F.col("P"),
         F.col("N"),
     )
@@ -201,6 +202,7 @@ def roc_points(
         F.lit(0).cast("bigint").alias("pos"),
         F.lit(0).cast("bigint").alias("neg"),
         F.lit(0).cast("bigint").alias("cum_pos"),
+        F.lit(0).cast("bigint").alias("cum_neg"),
         "P",
         "N",
     )
@@ -288,3 +290,72 @@ def roc_auc_approx(scores: DataFrame, bins: int = 1000, accuracy: int = 20000) -
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     ).where((F.col("_p") > 0) & (F.col("_n") > 0)).select("run_id", "auc_approx")
+
+
+def judged_latest(scores: DataFrame) -> DataFrame:
+    """Latest score rows that can be judged right or wrong: a real score and label 0 or 1."""
+    return counted_rows(latest_scores(scores)).where(~F.isnan("score"))
+
+
+def operating_threshold(rows: DataFrame) -> DataFrame:
+    """Per run, the score whose use as threshold gives the greatest sensitivity + specificity.
+
+    A row counts as positive when its score is above the threshold. Sums are
+    compared as whole numbers over the common denominator P N, so ties are exact
+    and go to the greater score. Runs lacking either class give no row.
+    """
+    tp = F.col("cum_pos") - F.col("pos")
+    tn = F.col("N") - F.col("cum_neg") + F.col("neg")
+
+    def product(a: Column, b: Column) -> Column:
+        return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+
+    candidates = roc_points(rows).where("threshold IS NOT NULL").select(
+        "run_id",
+        "threshold",
+        F.col("P").alias("positives"),
+        F.col("N").alias("negatives"),
+        tp.alias("tp"),
+        tn.alias("tn"),
+        (product(tp, F.col("N")) + product(tn, F.col("P"))).alias("gain"),
+    )
+    chosen = F.struct("threshold", "positives", "negatives", "tp", "tn")
+    best = candidates.groupBy("run_id").agg(F.max_by(chosen, F.struct("gain", "threshold")).alias("best"))
+    return best.select(
+        "run_id",
+        "best.*",
+        (F.col("best.tp") / F.col("best.positives")).alias("sensitivity"),
+        (F.col("best.tn") / F.col("best.negatives")).alias("specificity"),
+    )
+
+
+def paired_runs(rows: DataFrame) -> DataFrame:
+    """For every two runs, how often each was right on the pixels that both scored.
+
+    ``rows`` holds one row per (run_id, row_id). Pixels scored by the same runs
+    with the same outcomes are counted together first; pairs of runs are formed
+    once per such pattern, not once per pixel.
+    """
+    right = F.when(F.col("score") > 0, 1.0).otherwise(0.0) == F.col("label")
+    patterns = (
+        rows.groupBy("row_id", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("run_id", right.alias("right")))).alias("runs"))
+        .groupBy("runs")
+        .agg(F.count(F.lit(1)).alias("pixels"))
+    )
+    first = patterns.select("pixels", "runs", F.posexplode("runs").alias("place", "a"))
+    pairs = first.select(
+        "pixels", "a", F.explode(F.slice("runs", F.col("place") + 2, F.size("runs"))).alias("b")
+    )
+
+    def pixels(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("pixels")).otherwise(0))
+
+    a, b = F.col("a.right"), F.col("b.right")
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.sum("pixels").alias("shared"),
+        pixels(a & b).alias("both_right"),
+        pixels(a & ~b).alias("only_a_right"),
+        pixels(~a & b).alias("only_b_right"),
+        pixels(~a & ~b).alias("both_wrong"),
+    )

@@ -129,6 +129,16 @@ def margin_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written
 
 
+def operating_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the margin above which to call a pixel diseased, balancing misses and false alarms."""
+    return S.operating_threshold(S.judged_latest(_scores(spark, data_dir)))
+
+
+def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs compared on the pixels that both scored."""
+    return S.paired_runs(S.judged_latest(_scores(spark, data_dir)))
+
+
 # SQL (DuckDB) stating the same results over the tables registered as views.
 
 DISTINCT_SCORES_CTE = "distinct_scores AS (SELECT DISTINCT * FROM model_scores)"
@@ -239,3 +249,28 @@ NORMALIZED_CURVE_ROWS_CTE = (
     "FROM distinct_scores d JOIN rms USING (run_id) WHERE d.score IS NOT NULL AND d.label IN (0, 1))"
 )
 NORMALIZED_ROC_SQL = roc_sql(NORMALIZED_CURVE_ROWS_CTE, "v")
+JUDGED_CTE = (
+    f"{LATEST_CTE}, judged AS (SELECT run_id, row_id, label, score, (score > 0) = (label = 1) AS ok "
+    "FROM latest WHERE score IS NOT NULL AND NOT isnan(score) AND label IN (0, 1))"
+)
+BEST_THRESHOLD_SQL = (
+    f"WITH {JUDGED_CTE}, totals AS (SELECT run_id, count(*) FILTER (WHERE label = 1) AS p, "
+    "count(*) FILTER (WHERE label = 0) AS n FROM judged GROUP BY run_id), "
+    "steps AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, "
+    "count(*) FILTER (WHERE label = 0) AS neg FROM judged GROUP BY run_id, score), "
+    "cut AS (SELECT run_id, score, p, n, (p - sum(pos) OVER w)::HUGEINT AS tp, (sum(neg) OVER w)::HUGEINT AS tn "
+    "FROM steps JOIN totals USING (run_id) WHERE p > 0 AND n > 0 "
+    "WINDOW w AS (PARTITION BY run_id ORDER BY score)) "
+    "SELECT run_id, score AS threshold, p AS positives, n AS negatives, tp::BIGINT AS tp, tn::BIGINT AS tn, "
+    "tp / p AS sensitivity, tn / n AS specificity FROM cut "
+    "QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY tp * n + tn * p DESC, score DESC) = 1"
+)
+RUN_PAIRS_SQL = (
+    f"WITH {JUDGED_CTE} SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared, "
+    "count(*) FILTER (WHERE a.ok AND b.ok) AS both_right, "
+    "count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right, "
+    "count(*) FILTER (WHERE NOT a.ok AND b.ok) AS only_b_right, "
+    "count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong "
+    "FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.label = b.label AND a.run_id < b.run_id "
+    "GROUP BY a.run_id, b.run_id"
+)

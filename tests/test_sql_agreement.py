@@ -46,6 +46,8 @@ CASES = [
     (scores.roc_curve, scores.RUN_ROC_SQL),
     (scores.roc_auc, scores.RUN_AUC_SQL),
     (scores.margin_roc_report, scores.NORMALIZED_ROC_SQL),
+    (scores.operating_threshold, scores.BEST_THRESHOLD_SQL),
+    (scores.paired_run_comparison, scores.RUN_PAIRS_SQL),
     (runs.settings_validation, runs.SETTINGS_CHECK_SQL),
 ]
 
