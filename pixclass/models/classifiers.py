@@ -25,10 +25,11 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixclass.models import linear_gd
+from pixclass.operators.samples import usable_features
 from pixclass.session import fixed_placement, path_exists
 from pixclass.settings import JobSettings
 
@@ -211,3 +212,16 @@ def load(path: str) -> PipelineModel:
     """Load a model saved by ``save``."""
     return PipelineModel.load(path)
 
+
+def width(model: PipelineModel) -> int:
+    """How many channels ``model`` reads."""
+    stage = final_stage(model)
+    if stage.__class__.__name__ == "SQLTransformer":
+        return linear_gd.weight_count(stage.getStatement())
+    return stage.numFeatures
+
+
+def readable(model: PipelineModel, features: str = "features") -> Column:
+    """True for rows that ``model`` can score: enough finite values, for naive Bayes none negative."""
+    negative = final_stage(model).__class__.__name__ != "NaiveBayesModel"
+    return usable_features(features, width(model), negative)

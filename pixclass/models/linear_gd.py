@@ -18,6 +18,7 @@ rebuilding its cached blocks from lineage.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -127,3 +128,7 @@ def linear_model(weights, features_col: str = "features") -> PipelineModel:
     )
     return PipelineModel(stages=[SQLTransformer(statement=stmt)])
 
+
+def weight_count(statement: str) -> int:
+    """How many weights a ``linear_model`` statement holds: the highest array place it reads, plus one."""
+    return 1 + max(int(place) for place in re.findall(r"\[(\d+)\]", statement))

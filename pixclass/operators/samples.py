@@ -78,11 +78,17 @@ def eligible_condition(
 ) -> Column:
     """True for rows that can be fitted; negatives pass unless ``allow_negative`` is off."""
     lab = F.col(raw_label) if isinstance(raw_label, str) else raw_label
+    return lab.isin(*RAW_LABELS) & usable_features(features, num_cols, allow_negative)
+
+
+def usable_features(
+    features: Column | str = "features", num_cols: int = 16, allow_negative: bool = True
+) -> Column:
+    """True where a model can read the first ``num_cols`` values: all there, non-null and finite."""
     feats = F.col(features) if isinstance(features, str) else features
     first = F.slice(feats, 1, num_cols)
     cond = (
-        lab.isin(*RAW_LABELS)
-        & feats.isNotNull()
+        feats.isNotNull()
         & (F.size(feats) >= num_cols)
         & F.forall(first, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     )

@@ -21,8 +21,6 @@ from pixclass.settings import JobSettings
 from pixclass.sources import lines as L
 from pixclass.sources.tables import pixel_lines, pixel_samples
 
-NON_NEGATIVE_KINDS = ("naive_bayes",)
-
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows of the balanced split scored by naive Bayes fitted on the train rows."""
@@ -32,22 +30,16 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.score(model, split.test).select("row_id", "label", "prediction", "score")
 
 
-def _kind_of(model) -> str:
-    name = classifiers.final_stage(model).__class__.__name__
-    return "naive_bayes" if name == "NaiveBayesModel" else name
-
-
 def score_saved(
     spark: SparkSession, model_path: str, pixels: DataFrame, out_path: str | None = None
 ) -> DataFrame:
     """Load a saved classifier and score every eligible pixel; nothing is refitted.
 
-    Eligibility follows the kind of the loaded model: naive Bayes also needs
+    Eligibility follows the loaded model: its own width, and for naive Bayes
     non-negative features. With ``out_path`` the scored rows are written there.
     """
     model = classifiers.load(model_path)
-    allow_negative = _kind_of(model) not in NON_NEGATIVE_KINDS
-    rows = eligible_samples(pixels, 16, allow_negative=allow_negative)
+    rows = eligible_samples(pixels, classifiers.width(model)).where(classifiers.readable(model))
     scored = classifiers.score(model, rows).select("row_id", "label", "prediction", "score")
     if out_path:
         scored.write.mode("errorifexists").parquet(out_path)
@@ -68,31 +60,17 @@ def score_lines(
 ) -> DataFrame:
     """Score landed lines (one per file position) with a saved classifier.
 
-    Only good lines with at least 16 finite values (non-negative for naive
-    Bayes) are scored; ``row_id = src_file:line_no``.
+    Only good lines with as many finite values as the model reads (non-negative
+    for naive Bayes) are scored; ``row_id = src_file:line_no``.
     """
     model = classifiers.load(model_path)
-    allow_negative = _kind_of(model) not in NON_NEGATIVE_KINDS
-    samples, _ = L.ingest(lines)
-    return score_parsed_lines(model, samples, allow_negative, out_path)
-
-
-def scoreable(samples: DataFrame, allow_negative: bool) -> DataFrame:
-    """Parsed lines with at least 16 finite values (and non-negative ones unless allowed)."""
-    feats = F.col("features")
-    ok = (
-        feats.isNotNull()
-        & (F.size(feats) >= 16)
-        & F.forall(feats, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    )
-    if not allow_negative:
-        ok = ok & F.forall(feats, lambda x: x >= 0)
-    return samples.where(ok)
+    samples, _ = L.ingest(lines, num_cols=classifiers.width(model))
+    return score_parsed_lines(model, samples, out_path)
 
 
-def score_parsed_lines(model, samples: DataFrame, allow_negative: bool, out_path: str | None = None):
+def score_parsed_lines(model, samples: DataFrame, out_path: str | None = None) -> DataFrame:
     """Score parsed landed lines with ``model``; optionally write and read back the result."""
-    rows = scoreable(samples, allow_negative)
+    rows = samples.where(classifiers.readable(model))
     scored = classifiers.score(model, rows.select("row_id", "label", "features")).select(
         "row_id", "label", "prediction"
     )
