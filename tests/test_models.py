@@ -140,3 +140,7 @@ def test_hard_vote_counts_each_tree_once(spark):
         assert r.prediction == (1.0 if votes * 2 > 10 else 0.0)
     acc = sum(r.prediction == r.label for r in voted) / len(voted)
     assert acc >= 0.9
+
+
+def test_stepwise_models_know_their_width(spark):
+    assert classifiers.width(linear_gd.linear_model([0.5, -1.0, 2.0])) == 3
