@@ -1,18 +1,20 @@
 """Finds passages that repeat across documents, exactly or with small edits.
 
 Seeds are five-word runs picked by their hash, at least one in every sixteen, so
-any longer shared stretch has common seeds. Every seed is joined with its first
-occurrence (smallest ``doc_id``) only, which keeps the links in proportion to
-the text however many documents share a passage, and always leaves one copy
-untouched. The links between two documents are chained in order of both texts:
-a Fenwick tree holds the best chain so far that ends before any word of the
-source, less a cost for the words skipped. A seed whose neighbouring words differ
-on both sides is a common phrase and starts no link. Each chain is then aligned on the
-words of both documents, and a passage counts if enough of its words match.
+any longer shared stretch has common seeds. A seed alone may be a common phrase,
+so it is joined with the first document (smallest ``doc_id``) that has it with the
+same words before it, with the same words after it, and with the same words on both
+sides, for a few words and for many. That keeps the links in proportion to the text
+however many documents share a passage, and always leaves one copy untouched. The
+links between two documents are chained in order of both texts: a Fenwick tree
+holds the best chain so far that ends before any word of the source, less a cost for
+the words skipped. Each chain is then aligned on the words of both documents, and a
+passage counts if enough of its words match.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +29,8 @@ from pixclass.llm.storage import materialize, table
 SEED_WORDS = 5
 WINDOW = 16
 CONTEXT_WORDS = 3
-#: Words kept on both sides of a chain; a passage cannot reach further without another seed, edits aside.
-MARGIN = 32
+#: With as many words on both sides, a seed and its first such occurrence share more than 50 words.
+WIDE_WORDS = 23
 #: Slices of a document begin and end at multiples of this, so that chains share them.
 SLICE = 64
 #: A wider gap between matching words ends a chain.
@@ -54,15 +56,22 @@ def _mix(single: np.ndarray, words: int) -> np.ndarray:
     return mixed
 
 
-def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _beside(single: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of so many words before and after the seeds at ``at``; zero where the text has fewer."""
+    near = np.pad(_mix(single, words), (words, SEED_WORDS + words))
+    return near[at], near[at + SEED_WORDS + words]
+
+
+def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word positions, hashes and contexts of a text's seeds: the least hash of every window of shingles.
 
-    A context holds 16 bits for the ``CONTEXT_WORDS`` before the seed and 16 for those after it.
+    The first context holds 32 bits for the ``CONTEXT_WORDS`` before the seed and 32
+    for those after it, the second one 16 bits each for ``WIDE_WORDS``.
     """
     words = text.lower().encode("utf-8", "replace").split()
     count = len(words) - SEED_WORDS + 1
     if count <= 0:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
     single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     mixed = _mix(single, SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, count))
@@ -70,9 +79,11 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((at, mixed[at]))
     again = (np.diff(mixed[at[order]]) == 0) & (np.diff(at[order]) < WINDOW)
     at = np.delete(at, order[1:][again])  # a few words over and over give one seed, where they begin
-    near = np.pad(_mix(single, CONTEXT_WORDS) >> np.uint64(48), (CONTEXT_WORDS, SEED_WORDS + CONTEXT_WORDS))
-    context = near[at] << np.uint64(16) | near[at + SEED_WORDS + CONTEXT_WORDS]
-    return at.astype(np.int32), mixed[at].view(np.int64), context.astype(np.uint32).view(np.int32)
+    before, after = _beside(single, at, CONTEXT_WORDS)
+    near = before >> np.uint64(32) << np.uint64(32) | after >> np.uint64(32)
+    before, after = _beside(single, at, WIDE_WORDS)
+    wide = before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
+    return at.astype(np.int32), mixed[at].view(np.int64), near.view(np.int64), wide.astype(np.uint32).view(np.int32)
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
@@ -83,9 +94,23 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
             if found:
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 doc = np.repeat(ids, [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(doc), *columns], ["doc", "at", "seed", "context"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc), *columns], ["doc", "at", "seed", "near", "wide"])
+
+    return docs.mapInArrow(find, "doc long, at int, seed long, near long, wide int")
 
-    return docs.mapInArrow(find, "doc long, at int, seed long, context int")
+
+def _links(found: DataFrame) -> DataFrame:
+    """``(doc, source, x, y)``: seeds and their first occurrences with the same words beside them; a link may repeat."""
+    shared = found.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    found = materialize(found.join(shared.select("seed"), "seed"), "shared-seeds")
+    before, after = F.shiftrightunsigned("near", 32), F.col("near").bitwiseAND(F.lit(0xFFFFFFFF))
+    far_before, far_after = F.shiftrightunsigned("wide", 16), F.col("wide").bitwiseAND(F.lit(0xFFFF))
+    contexts = [(before,), (after,), (before, far_before), (after, far_after), (F.col("near"), F.col("wide"))]
+    keys = F.array(*(F.xxhash64("seed", F.lit(i), *c) for i, c in enumerate(contexts)))
+    keyed = found.select("doc", F.col("at").alias("x"), F.explode(keys).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("doc", "x")).alias("first"), F.max("doc").alias("last"))
+    first = first.where("first.doc < last").select("key", F.col("first.doc").alias("source"), F.col("first.x").alias("y"))
+    return keyed.join(materialize(first, "first-seeds"), "key").where("doc != source").select("doc", "source", "x", "y")
 
 
 def _chains(links: DataFrame) -> DataFrame:
@@ -96,7 +121,9 @@ def _chains(links: DataFrame) -> DataFrame:
     dealt = links.repartition("doc").sortWithinPartitions("doc", "source", "x", "y")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, source, x, y in _whole_documents(batches):
+        for links_ in _whole_documents(batches):
+            new = np.r_[True, np.any([np.diff(c) != 0 for c in links_], axis=0)]
+            doc, source, x, y = (c[new] for c in links_)
             turn = (np.diff(doc) != 0) | (np.diff(source) != 0)
             run = np.flatnonzero(np.r_[True, turn | (np.diff(y - x) != 0) | (np.diff(x) > GAP)])
             weight = np.diff(np.r_[run, len(x)])
@@ -137,7 +164,7 @@ def _uncovered(chains: list[tuple]) -> list[tuple]:
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The sorted links again, cut only between documents; one has no more links than its text has seeds."""
+    """The sorted links again, cut only between documents; one has at most five links for each seed of its text."""
     held = None
     for batch in batches:
         now = [c.to_numpy() for c in batch.columns]
@@ -292,18 +319,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
     found = materialize(_seed_rows(texts), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc", "at", "context")).alias("first"), F.max("doc").alias("last"))
-    first = first.where("first.doc < last").select(
-        "seed", F.col("first.doc").alias("source"), F.col("first.at").alias("y"), F.col("first.context").alias("other")
-    )
-    differs = F.col("context").bitwiseXOR(F.col("other"))
-    alike = (differs.bitwiseAND(F.lit(0xFFFF)) == 0) | (F.shiftrightunsigned(differs, 16) == 0)
-    links = found.join(materialize(first, "first-seeds"), "seed").where((F.col("doc") != F.col("source")) & alike)
-    links = links.select("doc", "source", F.col("at").alias("x"), "y")
-    chains = _chains(links)
+    chains = _chains(_links(found))
+    margin = math.ceil(least_words / similarity)  # one seed is enough to find the shortest passage around it
 
     def edge(column: str, end: bool):
-        value = F.array_max(column) + SEED_WORDS + MARGIN + SLICE if end else F.array_min(column) - MARGIN
+        value = F.array_max(column) + SEED_WORDS + margin + SLICE if end else F.array_min(column) - margin
         return F.greatest(F.lit(0), F.floor(value / SLICE) * SLICE).cast("int")
 
     sides = {"x_low": edge("xs", False), "x_high": edge("xs", True), "y_low": edge("ys", False), "y_high": edge("ys", True)}

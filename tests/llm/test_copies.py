@@ -68,3 +68,14 @@ def test_passages_are_found_with_edits_and_cut_from_later_documents(spark):
     cut = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(docs).collect()}
     assert len(cut) == 7 and cut[1] == rows[0][1] and len(cut[2].split()) == 70
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_are_found_though_their_phrases_occur_before(spark):
+    shared = _prose(60, 20)
+    words = shared.split()
+    rows = [
+        (i, " ".join(f"{' '.join(words[at : at + 5])} {_prose(6, 100 * i + at)}" for at in range(56)), "a") for i in range(1, 4)
+    ]
+    rows += [(10, f"{_prose(90, 21)} {shared} {_prose(90, 22)}", "a"), (20, f"{_prose(70, 23)} {shared} {_prose(70, 24)}", "a")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(20, 10, 60)]
