@@ -79,3 +79,16 @@ def test_passages_are_found_though_their_phrases_occur_before(spark):
     rows += [(10, f"{_prose(90, 21)} {shared} {_prose(90, 22)}", "a"), (20, f"{_prose(70, 23)} {shared} {_prose(70, 24)}", "a")]
     found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(20, 10, 60)]
+
+
+def test_passages_are_found_inside_a_looser_match_with_another_document(spark):
+    lines = [_prose(14, 40 + i) for i in range(12)]
+
+    def spread(seed):
+        return [f"{line} {_prose(18, seed + i)}" for i, line in enumerate(lines)]
+
+    own = spread(300)
+    shared = " ".join(own[5:7])
+    rows = [(1, " ".join(spread(100)), "a"), (2, f"{_prose(80, 60)} {shared} {_prose(80, 61)}", "a"), (3, " ".join(own), "a")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(3, 2, 64)]
