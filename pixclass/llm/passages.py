@@ -62,28 +62,34 @@ def _beside(single: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray,
     return near[at], near[at + SEED_WORDS + words]
 
 
-def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word positions, hashes and contexts of a text's seeds: the least hash of every window of shingles.
+def seeds(text: str) -> tuple[np.ndarray, ...]:
+    """Word positions, hashes, reaches and contexts of a text's seeds: the least hash of every window of shingles.
 
+    Where a few words repeat over and over, only the first and the last of their equal
+    seeds stay; the reach of each is the way to the other one, in words, and else zero.
     The first context holds 32 bits for the ``CONTEXT_WORDS`` before the seed and 32
     for those after it, the second one 16 bits each for ``WIDE_WORDS``.
     """
     words = text.lower().encode("utf-8", "replace").split()
     count = len(words) - SEED_WORDS + 1
     if count <= 0:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return tuple(np.zeros(0, kind) for kind in (np.int32, np.int64, np.int32, np.int64, np.int32))
     single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     mixed = _mix(single, SEED_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, count))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     order = np.lexsort((at, mixed[at]))
     again = (np.diff(mixed[at[order]]) == 0) & (np.diff(at[order]) < WINDOW)
-    at = np.delete(at, order[1:][again])  # a few words over and over give one seed, where they begin
+    first, last = at[order][np.r_[True, ~again]], at[order][np.r_[~again, True]]
+    long = last > first
+    at, reach = np.r_[first, last[long]], np.r_[last - first, (first - last)[long]]
+    order = np.argsort(at)
+    at, reach = at[order], reach[order].astype(np.int32)
     before, after = _beside(single, at, CONTEXT_WORDS)
     near = before >> np.uint64(32) << np.uint64(32) | after >> np.uint64(32)
     before, after = _beside(single, at, WIDE_WORDS)
     wide = before >> np.uint64(48) << np.uint64(16) | after >> np.uint64(48)
-    return at.astype(np.int32), mixed[at].view(np.int64), near.view(np.int64), wide.astype(np.uint32).view(np.int32)
+    return at.astype(np.int32), mixed[at].view(np.int64), reach, near.view(np.int64), wide.astype(np.uint32).view(np.int32)
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
@@ -94,59 +100,72 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
             if found:
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 doc = np.repeat(ids, [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(doc), *columns], ["doc", "at", "seed", "near", "wide"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc), *columns], ["doc", "at", "seed", "reach", "near", "wide"])
 
-    return docs.mapInArrow(find, "doc long, at int, seed long, near long, wide int")
+    return docs.mapInArrow(find, "doc long, at int, seed long, reach int, near long, wide int")
 
 
-def _links(found: DataFrame) -> DataFrame:
-    """``(doc, source, x, y)``: seeds and their first occurrences with the same words beside them; a link may repeat."""
+def _links(found: DataFrame, least_words: int) -> DataFrame:
+    """``(doc, source, x, y, x_reach, y_reach)``: seeds and their first occurrences with the same words beside them.
+
+    Seeds that repeat over ``least_words`` or more are also linked to the first that do so. A link may occur twice.
+    """
     shared = found.groupBy("seed").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     found = materialize(found.join(shared.select("seed"), "seed"), "shared-seeds")
     before, after = F.shiftrightunsigned("near", 32), F.col("near").bitwiseAND(F.lit(0xFFFFFFFF))
     far_before, far_after = F.shiftrightunsigned("wide", 16), F.col("wide").bitwiseAND(F.lit(0xFFFF))
     contexts = [(before,), (after,), (before, far_before), (after, far_after), (F.col("near"), F.col("wide"))]
-    keys = F.array(*(F.xxhash64("seed", F.lit(i), *c) for i, c in enumerate(contexts)))
-    keyed = found.select("doc", F.col("at").alias("x"), F.explode(keys).alias("key"))
-    first = keyed.groupBy("key").agg(F.min(F.struct("doc", "x")).alias("first"), F.max("doc").alias("last"))
-    first = first.where("first.doc < last").select("key", F.col("first.doc").alias("source"), F.col("first.x").alias("y"))
-    return keyed.join(materialize(first, "first-seeds"), "key").where("doc != source").select("doc", "source", "x", "y")
+    keys = [F.xxhash64("seed", F.lit(i), *c) for i, c in enumerate(contexts)]
+    repeats = F.abs("reach") + SEED_WORDS >= least_words
+    keys.append(F.when(repeats, F.xxhash64("seed", F.lit(len(keys)), F.signum("reach"))))
+    keyed = found.select("doc", F.col("at").alias("x"), F.col("reach").alias("x_reach"), F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("doc", "x", "x_reach")).alias("first"), F.max("doc").alias("last"))
+    first = first.where("first.doc < last").select(
+        "key", F.col("first.doc").alias("source"), F.col("first.x").alias("y"), F.col("first.x_reach").alias("y_reach")
+    )
+    links = keyed.join(materialize(first, "first-seeds"), "key").where("doc != source")
+    return links.select("doc", "source", "x", "y", "x_reach", "y_reach")
 
 
 def _chains(links: DataFrame) -> DataFrame:
-    """``(doc, source, xs, ys)``: matching word positions in both documents, chained in order."""
+    """``(doc, source, xs, ys, x_from, x_to, y_from, y_to)``: matching word positions in both documents, chained in order.
+
+    The last four columns say how far the chain's seeds reach in each document.
+    """
     dealt = links.repartition("doc").sortWithinPartitions("doc", "source", "x", "y")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for links_ in _whole_documents(batches):
             new = np.r_[True, np.any([np.diff(c) != 0 for c in links_], axis=0)]
-            doc, source, x, y = (c[new] for c in links_)
+            doc, source, x, y, x_reach, y_reach = (c[new] for c in links_)
             turn = (np.diff(doc) != 0) | (np.diff(source) != 0)
             run = np.flatnonzero(np.r_[True, turn | (np.diff(y - x) != 0) | (np.diff(x) > GAP)])
             weight = np.diff(np.r_[run, len(x)])
             first, last = run, run + weight - 1
             pair = np.flatnonzero(np.r_[True, (np.diff(doc[run]) != 0) | (np.diff(source[run]) != 0)])
+            ends = (x + np.minimum(x_reach, 0), x + np.maximum(x_reach, 0), y + np.minimum(y_reach, 0), y + np.maximum(y_reach, 0))
+            ends = [f.reduceat(e, run) for f, e in zip((np.minimum, np.maximum) * 2, ends)]
             rows = []
             for a, b in zip(pair, np.r_[pair[1:], len(run)]):
                 part = slice(a, b)
                 for kept in best_chains(x[first[part]], x[last[part]], y[first[part]], y[last[part]], weight[part]):
                     at = np.unique(np.r_[first[a + kept], last[a + kept]])
-                    rows.append((doc[run[a]], source[run[a]], x[at], y[at]))
+                    reach = (f(e[a + kept]) for f, e in zip((np.min, np.max) * 2, ends))
+                    rows.append((doc[run[a]], source[run[a]], x[at], y[at], *reach))
             if rows:
-                doc_, source_, xs, ys = zip(*rows)
-                kind = pa.list_(pa.int32())
+                kinds = [pa.int64()] * 2 + [pa.list_(pa.int32())] * 2 + [pa.int32()] * 4
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_, pa.int64()), pa.array(source_, pa.int64()), pa.array(xs, kind), pa.array(ys, kind)],
-                    ["doc", "source", "xs", "ys"],
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
+                    ["doc", "source", "xs", "ys", "x_from", "x_to", "y_from", "y_to"],
                 )
 
-    return dealt.select("doc", "source", "x", "y").mapInArrow(
-        chain, "doc long, source long, xs array<int>, ys array<int>"
+    return dealt.mapInArrow(
+        chain, "doc long, source long, xs array<int>, ys array<int>, x_from int, x_to int, y_from int, y_to int"
     )
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The sorted links again, cut only between documents; one has at most five links for each seed of its text."""
+    """The sorted links again, cut only between documents; one has at most six links for each seed of its text."""
     held = None
     for batch in batches:
         now = [c.to_numpy() for c in batch.columns]
@@ -228,6 +247,20 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[
     return runs
 
 
+def matches(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray, until: int, least_words: int) -> Iterator[list]:
+    """The stretches of ``align``, and again from the same place in ``b`` while ``a`` repeats its words up to ``until``."""
+    runs = align(a, b, xs, ys)
+    yield runs
+    again = b[ys[0] : ys[0] + SEED_WORDS]
+    while runs and runs[-1][1] < until and runs[-1][1] - runs[0][0] >= least_words:
+        end = runs[-1][1]
+        at = next((i for i in range(end, end + WINDOW) if np.array_equal(a[i : i + SEED_WORDS], again)), None)
+        if at is None:
+            return
+        runs = align(a, b, np.array([at]), ys[:1])
+        yield runs
+
+
 def _walk(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
     """Equal stretches from the start of both on, past small edits."""
     runs, i, j = [], 0, 0
@@ -296,19 +329,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     passage belong to it), ``n_words``, ``source_doc_id``, ``similarity`` (the share
     of equal words) and ``text_hash``. Words are compared in lower case. Rows
     without id or text take no part; rows of one ``doc_id`` are one document and
-    not compared with each other. Of a stretch that repeats the same few words over
-    and over, only the beginning is sure to be found. Other columns are ignored.
+    not compared with each other. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
     found = materialize(_seed_rows(texts), "seeds")
-    chains = _chains(_links(found))
+    chains = _chains(_links(found, least_words))
     margin = math.ceil(least_words / similarity)  # one seed is enough to find the shortest passage around it
 
-    def edge(column: str, end: bool):
-        value = F.array_max(column) + SEED_WORDS + margin + SLICE if end else F.array_min(column) - margin
-        return F.greatest(F.lit(0), F.floor(value / SLICE) * SLICE).cast("int")
+    def edge(column: str, words: int):
+        return F.greatest(F.lit(0), F.floor((F.col(column) + words) / SLICE) * SLICE).cast("int")
 
-    sides = {"x_low": edge("xs", False), "x_high": edge("xs", True), "y_low": edge("ys", False), "y_high": edge("ys", True)}
+    before, after = -margin, SEED_WORDS + margin + SLICE
+    sides = {"x_low": edge("x_from", before), "x_high": edge("x_to", after), "y_low": edge("y_from", before), "y_high": edge("y_to", after)}
     chains = materialize(chains.withColumns(sides), "chains")
     wanted = chains.select(F.col("doc").alias("id"), F.col("x_low").alias("low"), F.col("x_high").alias("high")).union(
         chains.select("source", "y_low", "y_high")
@@ -321,17 +353,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, source, xs, ys, x_low, y_low, a, b, chars, hash_ in zip(*batch.columns):
+            for doc, source, xs, ys, x_to, x_low, y_low, a, b, chars, hash_ in zip(*batch.columns):
                 a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-                runs = align(a, b, xs.values.to_numpy() - x_low.as_py(), ys.values.to_numpy() - y_low.as_py())
-                for start, end, _, _, share in similar_parts(runs, least_words, similarity):
+                xs, ys = xs.values.to_numpy() - x_low.as_py(), ys.values.to_numpy() - y_low.as_py()
+                found = matches(a, b, xs, ys, x_to.as_py() - x_low.as_py(), least_words)
+                for start, end, _, _, share in (p for runs in found for p in similar_parts(runs, least_words, similarity)):
                     at = np.frombuffer(chars.as_py(), np.int32)
                     rows.append((doc.as_py(), int(at[start]), int(at[end]), end - start, source.as_py(), share, hash_.as_py()))
             if rows:
                 columns = [pa.array(c) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "n_words", "source_doc_id", "similarity", "text_hash"])
 
-    return pairs.select("doc", "source", "xs", "ys", "x_low", "y_low", "a", "b", "chars", "text_hash").mapInArrow(
+    return pairs.select("doc", "source", "xs", "ys", "x_to", "x_low", "y_low", "a", "b", "chars", "text_hash").mapInArrow(
         compare, "doc_id long, start long, end long, n_words long, source_doc_id long, similarity double, text_hash long"
     ).distinct()
 

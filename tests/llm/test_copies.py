@@ -92,3 +92,14 @@ def test_passages_are_found_inside_a_looser_match_with_another_document(spark):
     rows = [(1, " ".join(spread(100)), "a"), (2, f"{_prose(80, 60)} {shared} {_prose(80, 61)}", "a"), (3, " ".join(own), "a")]
     found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(3, 2, 64)]
+
+
+def test_a_line_repeated_over_and_over_is_cut_to_its_end(spark):
+    line = _prose(10, 70)
+    own = [(_prose(60, 80 + i), _prose(60, 90 + i)) for i in range(4)]
+    rows = [(i, f"{a} {' '.join([line] * times)} {b}", "a") for i, ((a, b), times) in enumerate(zip(own, (3, 50, 50, 173)))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in passages.repeated_passages(docs).collect()}
+    assert (2, 1, 500) in found
+    cut = {r["doc_id"]: r["text"].split() for r in passages.drop_repeated_passages(docs).collect()}
+    assert [len(cut[i]) for i in range(4)] == [150, 620, 120, 120]
