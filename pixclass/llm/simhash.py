@@ -72,14 +72,7 @@ def near_duplicate_groups(
     never names it; a group without any id has a null ``component_id``. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = materialize(
-        docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")), "prints"
-    )
-    classes = materialize(prints.groupBy("print").agg(F.min("id").alias("first_id")), "print-classes")
-    roots = components(_links(classes.select("print"), max_bits, tree_rows)).withColumnRenamed("node", "print")
-    rooted = classes.join(roots, "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
+    prints, rooted = _rooted(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle_words, max_bits, tree_rows)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = materialize(rooted.join(named, "root").select("print", "component_id"), "print-groups")
     return prints.join(by_print, "print").select(
@@ -87,6 +80,17 @@ def near_duplicate_groups(
     )
 
 
+def _rooted(docs: DataFrame, shingle_words: int, max_bits: int, tree_rows: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """``(id, print)`` of every row of ``docs(id, text)``, and ``(print, first_id, root)`` of every fingerprint.
+
+    Near copies have the same ``root``; ``first_id`` is the smallest id with that very fingerprint.
+    """
+    prints = materialize(docs.select("id", fingerprint(F.col("text"), shingle_words).alias("print")), "prints")
+    classes = materialize(prints.groupBy("print").agg(F.min("id").alias("first_id")), "print-classes")
+    roots = components(_links(classes.select("print"), max_bits, tree_rows)).withColumnRenamed("node", "print")
+    return prints, classes.join(roots, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
+
+
 def _groups(mask: int, parts: int) -> list[int]:
     """``mask`` extended by each of ``parts`` even groups of the bits that it leaves free."""
     free = [i for i in range(BITS) if not mask >> i & 1]
@@ -214,15 +218,16 @@ def _merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row left of each near-duplicate group, that of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay as they are. Repeated rows of one ``doc_id`` count as copies.
+    Rows without a ``doc_id`` stay as they are. Rows of one ``doc_id`` whose texts are no near copies stay apart.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
-    kept = groups.groupBy("doc_id").agg(
-        F.count("*").alias("copies"), F.max(F.col("doc_id") == F.col("component_id")).alias("keep")
-    )
-    kept = materialize(kept.where("keep"), "kept-documents")
-    single = docs.join(kept.where("copies = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("copies > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    prints, rooted = _rooted(docs.select(F.col("doc_id").alias("id"), "text"), shingle_words, max_bits)
+    kept = rooted.where("first_id is not null").groupBy("root").agg(F.min(F.struct("first_id", "print")).alias("kept"))
+    kept = materialize(kept.select(F.col("kept.first_id").alias("doc_id"), F.col("kept.print").alias("_print")), "kept-documents")
+    several = prints.where("id is not null").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
+    several = materialize(several, "repeated-ids")
+    single = docs.join(kept.select("doc_id"), "doc_id", "left_semi").join(several, "doc_id", "left_anti")
+    repeated = docs.join(several, "doc_id", "left_semi").withColumn("_print", fingerprint(F.col("text"), shingle_words))
+    repeated = repeated.join(kept, ["doc_id", "_print"], "left_semi").dropDuplicates(["doc_id", "_print"]).drop("_print")
     return single.unionByName(repeated).unionByName(docs.where("doc_id is null"))
 
 

@@ -103,3 +103,10 @@ def test_a_line_repeated_over_and_over_is_cut_to_its_end(spark):
     assert (2, 1, 500) in found
     cut = {r["doc_id"]: r["text"].split() for r in passages.drop_repeated_passages(docs).collect()}
     assert [len(cut[i]) for i in range(4)] == [150, 620, 120, 120]
+
+
+def test_different_texts_under_one_id_are_all_kept(spark):
+    first, second = _prose(300, 30), _prose(300, 31)
+    rows = [(1, first, "a"), (1, second, "a"), (1, second.upper(), "a"), (2, first, "a"), (3, second, "a"), (4, _prose(300, 32), "a")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["text"].lower()) for r in kept) == sorted([(1, first), (1, second), (4, rows[5][1])])
