@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixclass.session import fresh_dir
+from pixclass.session import checkpoint_root, fresh_dir
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -21,3 +21,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_bytes(spark: SparkSession, name: str, data: bytes) -> str:
+    """Writes a small file of the driver's below ``spark.checkpoint.dir`` and gives its path."""
+    path = f"{checkpoint_root(spark)}/{name}"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path
