@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixclass.llm.packing import ByteEncoder
-from pixclass.llm.storage import table, write_bytes
+from pixclass.llm.storage import materialize, table, write_bytes
 
 #: White space as the vocabulary's split rule sees it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -172,10 +172,20 @@ def _chunks(texts: Iterable[str]) -> Iterator[tuple[list[int], list[str]]]:
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
-    """The ``most`` most frequent words of all texts, each with the space before it."""
+    """The most frequent words of all texts, each with the space before it; no more than ``most``.
+
+    Words are counted by size of their count first, so that only those chosen reach the driver.
+    """
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\S+"), F.lit(0))).alias("word"))
-    counts = words.where(F.octet_length("word") <= WIDEST).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = words.where(F.octet_length("word") <= WIDEST).groupBy("word").count().where("count > 1")
+    sized = materialize(counts.select("word", F.floor(16 * F.log2("count")).alias("size")), "word-counts")
+    least, total = None, 0
+    for size, n in sorted(sized.groupBy("size").count().collect(), reverse=True):
+        total += n
+        if total > most:
+            break
+        least = size
+    return [] if least is None else [r["word"] for r in sized.where(F.col("size") >= least).select("word").collect()]
 
 
 def compile_lexicon(spark: SparkSession, words: list[str], vocabulary: bytes) -> str:
