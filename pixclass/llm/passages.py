@@ -295,8 +295,16 @@ def similar_parts(runs: list[tuple[int, int, int, int]], least_words: int, simil
     return similar_parts(runs[:cut], least_words, similarity) + similar_parts(runs[cut:], least_words, similarity)
 
 
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative numbers in as few bytes as the largest one needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
 def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(id, low, high, words, chars, text_hash)``: hashed words of the ``wanted(id, low, high)`` parts of documents."""
+    """``(id, low, high, words, char, steps, text_hash)``: hashed words of the ``wanted(id, low, high)`` parts of documents.
+
+    ``char`` is where the first word begins, and ``steps`` are the ways from each word to the next.
+    """
     asked = wanted.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("parts"))
     joined = docs.join(asked, F.col("doc") == F.col("id")).select("id", "text", "parts", F.xxhash64("text").alias("hash"))
 
@@ -308,18 +316,20 @@ def _slices(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
                 starts = word_starts(text)
                 rows = [(p["low"], p["high"]) for p in parts.as_py()]
+                chars = [starts[max(0, a) : b + 1] for a, b in rows]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": pa.array([id_.as_py()] * len(rows), pa.int64()),
                         "low": pa.array([r[0] for r in rows], pa.int32()),
                         "high": pa.array([r[1] for r in rows], pa.int32()),
                         "words": pa.array([hashes[max(0, a) : b].tobytes() for a, b in rows], pa.binary()),
-                        "chars": pa.array([starts[max(0, a) : b + 1].tobytes() for a, b in rows], pa.binary()),
+                        "char": pa.array([c[0] for c in chars], pa.int32()),
+                        "steps": pa.array([_small(np.diff(c)).tobytes() for c in chars], pa.binary()),
                         "text_hash": pa.array([hash_.as_py()] * len(rows), pa.int64()),
                     }
                 )
 
-    return joined.mapInArrow(cut, "id long, low int, high int, words binary, chars binary, text_hash long")
+    return joined.mapInArrow(cut, "id long, low int, high int, words binary, char int, steps binary, text_hash long")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -346,25 +356,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, similarity: float
         chains.select("source", "y_low", "y_high")
     )
     slices = materialize(_slices(texts, wanted.distinct()), "slices")
-    own = slices.select(F.col("id").alias("doc"), F.col("low").alias("x_low"), F.col("high").alias("x_high"), F.col("words").alias("a"), "chars", "text_hash")
+    own = slices.select(F.col("id").alias("doc"), F.col("low").alias("x_low"), F.col("high").alias("x_high"), F.col("words").alias("a"), "char", "steps", "text_hash")
     other = slices.select(F.col("id").alias("source"), F.col("low").alias("y_low"), F.col("high").alias("y_high"), F.col("words").alias("b"))
     pairs = chains.join(own, ["doc", "x_low", "x_high"]).join(other, ["source", "y_low", "y_high"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, source, xs, ys, x_to, x_low, y_low, a, b, chars, hash_ in zip(*batch.columns):
+            for doc, source, xs, ys, x_to, x_low, y_low, a, b, char, steps, hash_ in zip(*batch.columns):
                 a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
                 xs, ys = xs.values.to_numpy() - x_low.as_py(), ys.values.to_numpy() - y_low.as_py()
                 found = matches(a, b, xs, ys, x_to.as_py() - x_low.as_py(), least_words)
                 for start, end, _, _, share in (p for runs in found for p in similar_parts(runs, least_words, similarity)):
-                    at = np.frombuffer(chars.as_py(), np.int32)
+                    steps_ = np.frombuffer(steps.as_py(), f"u{len(steps.as_py()) // len(a)}")
+                    at = char.as_py() + np.r_[0, np.cumsum(steps_, dtype=np.int64)]
                     rows.append((doc.as_py(), int(at[start]), int(at[end]), end - start, source.as_py(), share, hash_.as_py()))
             if rows:
                 columns = [pa.array(c) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "n_words", "source_doc_id", "similarity", "text_hash"])
 
-    return pairs.select("doc", "source", "xs", "ys", "x_to", "x_low", "y_low", "a", "b", "chars", "text_hash").mapInArrow(
+    return pairs.select("doc", "source", "xs", "ys", "x_to", "x_low", "y_low", "a", "b", "char", "steps", "text_hash").mapInArrow(
         compare, "doc_id long, start long, end long, n_words long, source_doc_id long, similarity double, text_hash long"
     ).distinct()
 
