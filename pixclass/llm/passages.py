@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
-from pixclass.llm.storage import materialize, table
+from pixclass.llm.storage import materialize, table, unused
 
 SEED_WORDS = 5
 WINDOW = 16
@@ -392,15 +392,16 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut out of all documents but its first; no row is dropped."""
     found = materialize(repeated_passages(docs), "passages")
-    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without_spans(t, [(s["start"], s["end"]) for s in p]) for t, p in zip(texts, spans)], dtype=object)
 
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_spans")
-    here = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
-    cut_docs = docs.join(spans, here).withColumn("text", cut("text", "_spans"))
+    doc, hash_, parts = (unused(name, docs) for name in ("passage_doc", "passage_hash", "passage_spans"))
+    spans = spans.toDF(doc, hash_, parts)
+    here = (F.col("doc_id") == F.col(doc)) & (F.xxhash64("text") == F.col(hash_))
+    cut_docs = docs.join(spans, here).withColumn("text", cut("text", parts))
     if "n_chars" in docs.columns:
         cut_docs = cut_docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.join(spans, here, "left_anti").unionByName(cut_docs.select(*docs.columns))

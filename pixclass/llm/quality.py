@@ -147,7 +147,7 @@ def quality_score(text: Column, model: QualityModel, spark: SparkSession) -> Col
 def drop_poor_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents that score below ``threshold``."""
     score = quality_score(F.col("text"), quality_model(docs, labels), docs.sparkSession)
-    return docs.withColumn("_score", score).where(F.col("_score") >= threshold).drop("_score")
+    return docs.where(score >= threshold)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

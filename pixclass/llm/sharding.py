@@ -32,24 +32,23 @@ def assign_shards(rows: DataFrame, size: Column, key: list[str], byte_limit: int
     first half of an address is a hash of the ``key`` columns; the rest follows
     from the row's position, so that even identical rows can be parted. A null
     size counts as 0, null keys hash like any value, and no rows give no shards.
+    Columns of ``rows`` that are named like the two new ones are replaced.
     """
     content = F.xxhash64(*key, *(F.col(k).isNull() for k in key))
     position = F.xxhash64(F.monotonically_increasing_id())
     address = content.bitwiseAND(F.lit(-(1 << 32))).bitwiseOR(position.bitwiseAND(F.lit((1 << 32) - 1)))
-    rest = materialize(
-        rows.withColumn("_address", address).withColumn("_size", F.coalesce(size.cast("long"), F.lit(0))), "addressed"
-    )
+    addressed = rows.select(F.struct("*").alias("row"), address.alias("address"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"))
+    rest = materialize(addressed, "addressed")
+    kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c.lower() not in ("shard", "shard_bytes")]
     done = []
     for bits in range(STEP, BITS + 1, STEP):
-        rest = rest.withColumn("_cell", _prefix("_address", F.lit(bits)))
-        cells = materialize(
-            rest.groupBy("_cell").agg(F.sum("_size").alias("size"), F.count("*").alias("n")), "address-cells"
-        )
+        rest = rest.withColumn("cell", _prefix("address", F.lit(bits)))
+        cells = materialize(rest.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "address-cells")
         found = materialize(_directory(cells, bits, byte_limit), "shard-directory")
-        done.append(rest.join(found, "_cell").drop("_address", "_size", "_cell"))
-        if cells.join(found, "_cell", "left_anti").isEmpty():
+        done.append(rest.join(found, "cell").select(*kept, "shard", "shard_bytes"))
+        if cells.join(found, "cell", "left_anti").isEmpty():
             break
-        rest = rest.join(found, "_cell", "left_anti")
+        rest = rest.join(found, "cell", "left_anti")
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
@@ -60,18 +59,18 @@ def _directory(cells: DataFrame, bits: int, byte_limit: int) -> DataFrame:
     """The shard of each cell that needs no more than ``bits`` address bits."""
     first = bits - STEP + (bits > STEP)
     depths = F.explode(F.sequence(F.lit(first), F.lit(bits))).alias("depth")
-    buckets = cells.select("_cell", "size", "n", depths).withColumn("prefix", _prefix("_cell", F.col("depth"), bits))
+    buckets = cells.select("cell", "size", "n", depths).withColumn("prefix", _prefix("cell", F.col("depth"), bits))
     sums = buckets.groupBy("depth", "prefix").agg(F.sum("size").alias("shard_bytes"), F.sum("n").alias("rows"))
     fits = (F.col("shard_bytes") <= byte_limit) | (F.col("rows") == 1) | (F.col("depth") == BITS)
     name = F.when(F.col("depth") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0")))
     least = F.min(F.struct("depth", "prefix", "shard_bytes")).alias("least")
     return (
-        buckets.select("_cell", "depth", "prefix")
+        buckets.select("cell", "depth", "prefix")
         .join(sums.where(fits), ["depth", "prefix"])
-        .groupBy("_cell")
+        .groupBy("cell")
         .agg(least)
-        .select("_cell", "least.*")
-        .select("_cell", name.alias("shard"), "shard_bytes")
+        .select("cell", "least.*")
+        .select("cell", name.alias("shard"), "shard_bytes")
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pixclass.llm.graph import components
-from pixclass.llm.storage import materialize, table
+from pixclass.llm.storage import materialize, table, unused
 
 BITS = 64
 
@@ -220,14 +220,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Rows without a ``doc_id`` stay as they are. Rows of one ``doc_id`` whose texts are no near copies stay apart.
     """
+    own = unused("print", docs)
     prints, rooted = _rooted(docs.select(F.col("doc_id").alias("id"), "text"), shingle_words, max_bits)
     kept = rooted.where("first_id is not null").groupBy("root").agg(F.min(F.struct("first_id", "print")).alias("kept"))
-    kept = materialize(kept.select(F.col("kept.first_id").alias("doc_id"), F.col("kept.print").alias("_print")), "kept-documents")
+    kept = materialize(kept.select(F.col("kept.first_id").alias("doc_id"), F.col("kept.print").alias(own)), "kept-documents")
     several = prints.where("id is not null").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
     several = materialize(several, "repeated-ids")
     single = docs.join(kept.select("doc_id"), "doc_id", "left_semi").join(several, "doc_id", "left_anti")
-    repeated = docs.join(several, "doc_id", "left_semi").withColumn("_print", fingerprint(F.col("text"), shingle_words))
-    repeated = repeated.join(kept, ["doc_id", "_print"], "left_semi").dropDuplicates(["doc_id", "_print"]).drop("_print")
+    repeated = docs.join(several, "doc_id", "left_semi").withColumn(own, fingerprint(F.col("text"), shingle_words))
+    repeated = repeated.join(kept, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own]).drop(own)
     return single.unionByName(repeated).unionByName(docs.where("doc_id is null"))
 
 

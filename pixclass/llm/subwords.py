@@ -3,8 +3,9 @@
 The text is normalised here, by the rules compiled into the model: at each
 position the longest entry of its character map is replaced, anything else is
 copied, and for every normalised byte the original position is recorded. The
-normalised text is then encoded word by word, each distinct word once, and the
-pieces' lengths lead back through that record to spans of original bytes.
+pieces of the text, encoded word by word and each distinct word once, must cover
+the normalised text exactly; their lengths lead back through that record to spans
+of original bytes.
 """
 
 from __future__ import annotations
@@ -180,24 +181,28 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and SHA-256 digests of the ids (decimal, spaced) and of the text that they decode to."""
+    """``doc_id``, ``n_tokens``, and digests of the ids, of the text that they decode to and of the pieces' spans.
+
+    The first two are SHA-256 (ids in decimal with spaces between), ``spans_hash`` is XXH64 of all starts, then all ends.
+    """
     sent = _sent_model(encoded.sparkSession, model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _encoder(sent.value).processor
         for batch in batches:
             rows = []
-            for ids in batch.column(1):
-                ids = ids.values.to_pylist()
+            all_ids, offsets = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            for start, end in zip(offsets, offsets[1:]):
+                ids = all_ids[start:end].tolist()
                 digest = hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
                 rows.append((len(ids), digest, hashlib.sha256(processor.decode(ids).encode()).hexdigest()))
             columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.int64(), pa.string(), pa.string())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                [batch.column(0), *columns, batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_hash"]
             )
 
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encoded.select("doc_id", "ids", F.xxhash64("starts", "ends")).mapInArrow(
+        decode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_hash long"
     )
 
 

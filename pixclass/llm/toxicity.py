@@ -133,8 +133,7 @@ def toxicity_score(text: Column, model: dict[str, float]) -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
-    model = toxicity_model(docs, labels)
-    return docs.withColumn("_score", toxicity_score(F.col("text"), model)).where(F.col("_score") < threshold).drop("_score")
+    return docs.where(toxicity_score(F.col("text"), toxicity_model(docs, labels)) < threshold)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

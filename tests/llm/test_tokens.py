@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -60,3 +62,19 @@ def test_packing_places_every_piece_without_gaps(spark):
     nulls = [r for r in rows if r["doc_id"] == 900]
     assert [(r["length"], r["ids_crc32"]) for r in nulls] == [(1, zlib.crc32(b"\x02\0\0\0"))] * 2
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_digests_tell_of_ids_text_and_spans(spark):
+    file = f"{FOLDER}/piece_bpe_32k.model"
+    texts = [None, "", *_texts(40), "long text " * 30_000]
+    encoded = subwords.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file)
+    found = {r["doc_id"]: r for r in subwords.decode_documents(encoded, file).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    for i, text in enumerate(texts):
+        ids = [*library.encode(text or ""), library.eos_id()]
+        assert found[i]["n_tokens"] == len(ids)
+        assert found[i]["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert found[i]["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+    shifted = encoded.withColumn("ends", F.transform("ends", lambda end: end + 1))
+    moved = {r["doc_id"]: r["spans_hash"] for r in subwords.decode_documents(shifted, file).collect()}
+    assert all(moved[i] != found[i]["spans_hash"] for i in found)
