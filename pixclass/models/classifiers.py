@@ -37,6 +37,8 @@ VECTOR_COL = "features_vec"
 SCALED_COL = "features_scaled"
 STANDARDIZED_COL = "features_standardized"
 TREE_MEMORY_MB = 1024
+#: Boosting runs a short job for every level of every tree; fewer rows than this are not worth a task of their own.
+BOOSTING_ROWS = 20_000
 
 # Model kinds fitted by pyspark.ml estimators, and the two stepwise linear kinds.
 ESTIMATOR_KINDS = (
@@ -138,12 +140,16 @@ def fit(
         reg = settings.svm_reg if kind == "svm_gd" else 0.0
         w = linear_gd.fit_stepwise(train, loss, settings.linear_iterations, reg, d, placed)
         return linear_gd.linear_model(w)
+    placed = placed or kind == "naive_bayes"  # its sums do not depend on the rows' order
     rows = with_vectors((train if placed else fixed_placement(train)).select("label", "features"))
     if not placed:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if rows.isEmpty():
+        count = rows.count()
+        if not count:
             raise ValueError("the training set is empty: no eligible row to fit")
+        if kind == "gbt":
+            rows = rows.coalesce(-(-count // BOOSTING_ROWS))
         stages = []
         est = estimator(kind, settings, d)
         if divisor is not None:

@@ -9,10 +9,10 @@ start at w = 0 and, for t = 1..T with eta = 1/sqrt(t),
 with y in {0, 1}, z = 2y - 1, no intercept and no feature scaling.
 
 Each step is one distributed aggregation. The training rows are cached once as
-dense numpy blocks (a binary column per block, built by ``mapInPandas``), and
-every step maps each block to its partial gradient and sums the partials, so
-only ``d`` numbers per task reach the driver. Losing an executor only means
-rebuilding its cached blocks from lineage.
+dense numpy blocks (a binary column per block, built by ``mapInPandas``). A step
+maps each partition to its partial gradient and adds these up in one further
+task, so that it sends one row to the driver. Losing an executor only means rebuilding
+its cached blocks from lineage.
 """
 
 from __future__ import annotations
@@ -22,15 +22,22 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from pixclass.session import fixed_placement
 
 BLOCK_SCHEMA = "n long, X binary, y binary"
+#: Adds up vectors in the order of their partitions, so that rounding does not depend on which task ends first.
+ORDERED_SUM = """
+aggregate(
+    array_sort(collect_list(struct(part, g))),
+    CAST(NULL AS array<double>),
+    (total, next) -> coalesce(zip_with(total, next.g, (a, b) -> a + b), next.g)
+) AS g"""
 
 
 def _blocks_of(num_features: int):
@@ -69,11 +76,17 @@ def _partial_gradient(loss: str, w: np.ndarray, num_features: int):
                     with np.errstate(over="ignore"):
                         g = 1.0 / (1.0 + np.exp(-m)) - y
                 acc += g @ X
-        yield pd.DataFrame({"g": [acc]})
+        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "g": [acc]})
 
     return step
 
 
+def gradient_sum(blocks: DataFrame, loss: str, w: np.ndarray) -> np.ndarray:
+    """The gradient of all training rows at ``w``, added up on the executors."""
+    partials = blocks.mapInPandas(_partial_gradient(loss, w, len(w)), "part int, g array<double>")
+    return np.array(partials.selectExpr(ORDERED_SUM).first()["g"])
+
+
 def fit_stepwise(
     samples: DataFrame,
     loss: str,
@@ -93,9 +106,7 @@ def fit_stepwise(
         w = np.zeros(num_features)
         for t in range(1, iterations + 1):
             eta = 1.0 / math.sqrt(t)
-            parts = blocks.mapInPandas(_partial_gradient(loss, w.copy(), num_features), "g array<double>").collect()
-            total = np.sum([row["g"] for row in parts], axis=0)
-            w = (1.0 - reg * eta) * w - eta * total / n
+            w = (1.0 - reg * eta) * w - eta * gradient_sum(blocks, loss, w) / n
         return w
     finally:
         blocks.unpersist()

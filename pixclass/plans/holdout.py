@@ -35,19 +35,6 @@ from pixclass.sources.tables import pixel_samples
 
 log = logging.getLogger(__name__)
 
-# Display names of the model kinds in metric reports.
-REPORT_NAMES = {
-    "naive_bayes": "naive_bayes",
-    "linear_svm": "linear_svm",
-    "logistic": "logistic",
-    "decision_tree": "decision_tree",
-    "random_forest": "random_forest",
-    "gbt": "gbt",
-    "svm_gd": "svm_gd",
-    "logistic_gd": "logistic_gd",
-    "perceptron": "perceptron",
-}
-
 
 @dataclass
 class SplitSamples:
@@ -74,11 +61,13 @@ def balanced_split(
     allow_negative: bool = True,
     persist: bool = True,
     decoded: bool = False,
+    placed: bool = True,
 ) -> SplitSamples:
     """Eligible samples, rebalanced and split, optionally persisted for reuse.
 
     ``pixels`` is a typed export (``raw_label``), or with ``decoded`` a sample
     table whose ``label`` is already decoded, such as samples read from CSV.
+    Learners that depend on the order of rows need them ``placed``.
     """
     if decoded:
         eligible = eligible_decoded(pixels, settings.num_cols, allow_negative=allow_negative)
@@ -87,7 +76,7 @@ def balanced_split(
     balanced, sizes = rebalance(eligible, settings.seed)
     split = train_test_split(balanced, settings.seed, settings.train_share)
     if persist:
-        split = fixed_placement(split).persist(StorageLevel.MEMORY_AND_DISK)
+        split = (fixed_placement(split) if placed else split).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitSamples(split, sizes)
 
 
@@ -107,8 +96,7 @@ def evaluate_on_split(
     if model_path:
         classifiers.save(model, model_path, overwrite=overwrite)
     scored = classifiers.score(model, test)
-    name = report_name or REPORT_NAMES.get(kind, kind)
-    row = metrics_row(scored, name, settings.positive_label).first()
+    row = metrics_row(scored, report_name or kind, settings.positive_label).first()
     return spark.createDataFrame([row], metrics_row_schema()), model
 
 
@@ -147,7 +135,8 @@ def balanced_holdout(
     """
     settings = settings or JobSettings()
     kind = kind or settings.model
-    split = balanced_split(pixels, settings, allow_negative=(kind != "naive_bayes"), decoded=decoded)
+    bayes = kind == "naive_bayes"
+    split = balanced_split(pixels, settings, allow_negative=not bayes, decoded=decoded, placed=not bayes)
     try:
         metrics, _ = evaluate_on_split(
             spark, split, kind, settings, model_path, overwrite, report_name, divisor
