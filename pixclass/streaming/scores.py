@@ -1,25 +1,21 @@
 """Streaming evaluation of scoring runs with retraction of superseded scores.
 
-Scores arrive out of order, repeated, or rescored later. A custom stateful
-operator (``applyInPandasWithState``) keeps, per (run_id, row_id), the score
-that currently counts: the latest ``scored_at``, ties to the larger
-``score_id``. When a newer score replaces it, the operator emits a -1 for the
-old (label, prediction) cell and a +1 for the new one, so each micro-batch
-carries only count changes. ``foreachBatch`` adds those changes to the
-previous per-run cell counts (a table of at most four rows per run) and
-writes the cells and the per-run report as new snapshots. Work per batch
-grows with the batch and the number of runs, never with the whole history.
+Scores arrive out of order, repeated, or rescored later. The score that counts for
+a pixel in a run is the one with the latest ``scored_at``, ties to the larger
+``score_id``. Each micro-batch is first reduced to its own latest scores, which are
+stored as one set of changes. Joined with what was stored for the same pixels before,
+they say which (label, prediction) counts fall and which rise. These changes are added
+to the counts per run (at most four rows each), from which the report is written.
+
+A replayed batch finds the state as it was before that batch and changes nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pixclass.operators import changes
 from pixclass.operators.scores import report_from_cells
 from pixclass.sources.tables import MODEL_SCORES
 from pixclass.streaming.common import (
@@ -30,53 +26,39 @@ from pixclass.streaming.common import (
     write_snapshot,
 )
 
-DELTA_SCHEMA = "run_id long, label double, prediction double, delta long"
-STATE_SCHEMA = "scored_at long, score_id long, label double, score double"
-
-
-def latest_tracker():
-    """The per-(run_id, row_id) state function: track the counting score, emit cell changes.
-
-    Built as a closure so Spark ships it to executors by value.
-    """
+PIXEL = ["run_id", "row_id"]
 
-    def counted(label, score) -> bool:
-        return score is not None and not pd.isna(score) and label in (0.0, 1.0)
 
-    def cell(run_id, label, score, delta):
-        return (run_id, float(label), 1.0 if score > 0 else 0.0, delta)
+def latest(scores: DataFrame) -> DataFrame:
+    """``(run_id, row_id, best)``: the score that counts for each pixel in each run."""
+    return scores.groupBy(*PIXEL).agg(F.max("best").alias("best"))
 
-    def keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = int(key[0])
-        prev = state.get if state.exists else None
-        best = prev
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                cand = (int(row.scored_at), int(row.score_id), row.label, row.score)
-                if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-                    best = cand
-        if best is None or (prev is not None and (best[0], best[1]) == (prev[0], prev[1])):
-            return
-        out = []
-        if prev is not None and counted(prev[2], prev[3]):
-            out.append(cell(run_id, prev[2], prev[3], -1))
-        label = None if pd.isna(best[2]) else float(best[2])
-        score = None if pd.isna(best[3]) else float(best[3])
-        if counted(label, score):
-            out.append(cell(run_id, label, score, 1))
-        state.update((best[0], best[1], label, score))
-        if out:
-            yield pd.DataFrame(out, columns=["run_id", "label", "prediction", "delta"])
 
-    return keep_latest
+def count_changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """``(run_id, label, prediction, n)``: how the batch's latest scores change the counts of stored ones."""
+    new = batch.select("*", F.lit(False).alias("stored"))
+    if stored is not None:
+        new = new.unionByName(stored.join(batch.select(*PIXEL), PIXEL, "left_semi").select("*", F.lit(True).alias("stored")))
+    pixels = new.groupBy(*PIXEL).agg(F.max("best").alias("now"), F.max(F.when(F.col("stored"), F.col("best"))).alias("before"))
+    pixels = pixels.where("before is null or now > before")
+    steps = F.array(F.struct(F.col("before").alias("score"), F.lit(-1).alias("n")), F.struct(F.col("now").alias("score"), F.lit(1).alias("n")))
+    cells = pixels.select("run_id", F.inline(steps)).select(
+        "run_id", "score.label", F.when(F.col("score.score") > 0, 1.0).otherwise(0.0).alias("prediction"), "score.score", "n"
+    )
+    counted = cells.where("score is not null and label in (0, 1)")
+    return counted.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n"))
 
 
 def _apply_batch(settings: DataFrame, out_dir: str):
-    def apply(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
+    def apply(scores: DataFrame, batch_id: int) -> None:
+        spark, store = scores.sparkSession, f"{out_dir}/latest"
         if completed(spark, f"{out_dir}/report", batch_id):
             return
-        change = deltas.groupBy("run_id", "label", "prediction").agg(F.sum("delta").alias("n"))
+        changes.combine(spark, store, latest, before=batch_id)
+        best = F.struct("scored_at", "score_id", "label", "score").alias("best")
+        changes.append(latest(scores.select(*PIXEL, best)), store, batch_id)
+        newest = changes.parts(spark, store, before=batch_id + 1)[0]
+        change = count_changes(changes.read(spark, store, latest, before=batch_id), spark.read.parquet(newest.path))
         prev = latest_snapshot(spark, f"{out_dir}/cells", before=batch_id)
         total = change if prev is None else prev.unionByName(change)
         cells = total.groupBy("run_id", "label", "prediction").agg(F.sum("n").alias("n")).where("n != 0")
@@ -96,20 +78,9 @@ def evaluate_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Keep ``out_dir/report`` current with each run's confusion counts and ratios."""
-    stream = landing_stream(spark, landing_dir, MODEL_SCORES, max_files_per_trigger)
-    rows = stream.select(
-        "run_id",
-        "row_id",
-        F.unix_micros("scored_at").alias("scored_at"),
-        "score_id",
-        "label",
-        "score",
-    )
-    deltas = rows.groupBy("run_id", "row_id").applyInPandasWithState(
-        latest_tracker(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     query = (
-        deltas.writeStream.option("checkpointLocation", checkpoint_dir)
+        landing_stream(spark, landing_dir, MODEL_SCORES, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_apply_batch(settings, out_dir))
         .trigger(availableNow=True)
         .start()

@@ -25,7 +25,8 @@ def test_merge_passes_over_a_version_that_was_cut_off(spark, small_dir):
     table = fresh_dir(spark, "curated-test")
     pixels = pixel_samples(spark, small_dir)
     curated.merge_exports(spark, table, pixels.limit(50))
-    os.makedirs(f"{table.removeprefix('file:')}/v00000002")
+    os.makedirs(f"{table.removeprefix('file:')}/c000000000002-000000000002-stopped")
+    os.makedirs(f"{table.removeprefix('file:')}/c000000000001-000000000002-stopped")
     curated.merge_exports(spark, table, pixels)
     assert curated.read_curated(spark, table).count() == pixels.select("row_id").distinct().count()
 
