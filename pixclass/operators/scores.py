@@ -359,3 +359,19 @@ def paired_runs(rows: DataFrame) -> DataFrame:
         pixels(~a & b).alias("only_b_right"),
         pixels(~a & ~b).alias("both_wrong"),
     )
+
+
+def traced_to_exports(latest: DataFrame, pixels: DataFrame) -> DataFrame:
+    """Each score of ``latest`` with the newest export of its pixel that was not later, and the number of later ones.
+
+    A pixel's distinct export times become one list first, so each score
+    meets one row however often its pixel was exported.
+    """
+    exports = pixels.groupBy("row_id").agg(F.collect_set("exported_at").alias("exports"))
+    joined = latest.select("run_id", "row_id", "scored_at").join(exports, "row_id", "left")
+    used = F.array_max(F.filter("exports", lambda at: at <= F.col("scored_at")))
+    newer = F.greatest(F.size(F.filter("exports", lambda at: at > F.col("scored_at"))), F.lit(0))  # missing lists have size -1 or null
+    status = F.when(F.col("used_export_at").isNull(), "untraceable").when(F.col("newer_exports") > 0, "outdated").otherwise("current")
+    return joined.select(
+        "run_id", "row_id", "scored_at", used.alias("used_export_at"), newer.cast("long").alias("newer_exports")
+    ).withColumn("status", status)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixclass.operators import calibration
 from pixclass.operators import scores as S
 from pixclass.operators.metrics import with_ratios
 from pixclass.session import fresh_dir
-from pixclass.sources.tables import model_scores, run_settings
+from pixclass.sources.tables import model_scores, pixel_samples, run_settings
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,21 @@ def roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return written
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pixel's latest score in each run as a probability of disease."""
+    return calibration.calibrated(_scores(spark, data_dir))
+
+
+def run_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: accuracy, sensitivity and specificity, and how far they depend on the slides that were scored."""
+    return calibration.metric_intervals(_scores(spark, data_dir), run_settings(spark, data_dir))
+
+
+def trace_scores_to_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every latest score with the pixel export that it was computed from, and whether a later one has outdated it."""
+    return S.traced_to_exports(S.latest_scores(_scores(spark, data_dir)), pixel_samples(spark, data_dir))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: trapezoid area under the ROC curve."""
     points = S.roc_points(S.score_curve_rows(_scores(spark, data_dir)))
@@ -274,3 +290,20 @@ RUN_PAIRS_SQL = (
     "FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.label = b.label AND a.run_id < b.run_id "
     "GROUP BY a.run_id, b.run_id"
 )
+
+TRACED_SCORES_SQL = """
+WITH latest AS (
+    SELECT DISTINCT run_id, row_id, scored_at FROM model_scores
+    QUALIFY row_number() OVER (PARTITION BY run_id, row_id ORDER BY scored_at DESC, score_id DESC) = 1
+),
+exports AS (SELECT DISTINCT row_id, exported_at FROM pixel_samples),
+traced AS (
+    SELECT l.run_id, l.row_id, l.scored_at,
+           max(e.exported_at) FILTER (e.exported_at <= l.scored_at) AS used_export_at,
+           count(*) FILTER (e.exported_at > l.scored_at) AS newer_exports
+    FROM latest l LEFT JOIN exports e USING (row_id)
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN used_export_at IS NULL THEN 'untraceable' WHEN newer_exports > 0 THEN 'outdated' ELSE 'current' END AS status
+FROM traced
+"""

@@ -48,6 +48,7 @@ CASES = [
     (scores.margin_roc_report, scores.NORMALIZED_ROC_SQL),
     (scores.operating_threshold, scores.BEST_THRESHOLD_SQL),
     (scores.paired_run_comparison, scores.RUN_PAIRS_SQL),
+    (scores.trace_scores_to_exports, scores.TRACED_SCORES_SQL),
     (runs.settings_validation, runs.SETTINGS_CHECK_SQL),
 ]
 
