@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pixclass.functions.ordering import running_totals
 from pixclass.functions.sampling import uniform_sql
 from pixclass.operators import balance, curated, samples
-from pixclass.session import fresh_dir
+from pixclass.session import fresh_dir, written
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
 
@@ -298,7 +298,7 @@ def export_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("exported_at").alias("last_exported_at"),
     )
     counts = pixels.groupBy("acq_code", "delay").agg(F.count("*").alias("copies"))
-    so_far = running_totals(counts, ["acq_code"], "delay", ["copies"])
+    so_far = running_totals(written(counts, "export-delays"), ["acq_code"], "delay", ["copies"])
     median = so_far.join(summary.select("acq_code", "rows"), "acq_code").where("2 * cum_copies >= rows")
     median = median.groupBy("acq_code").agg((F.min("delay") / 1e6).alias("median_delay_s"))
     return summary.join(median, "acq_code").select(
