@@ -36,7 +36,9 @@ CHUNK = 1 << 20
 #: Longer words, in bytes, are not looked up.
 WIDEST = 40
 #: A worker forgets the words that it met when they are more than this.
-MOST_KNOWN = 1 << 19
+MOST_KNOWN = 1 << 17
+#: Texts that are decoded before they are handed on.
+DECODED_ROWS = 1000
 
 
 class Transducer:
@@ -251,10 +253,10 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _vocabulary(sent.value)
-        for batch in batches:
-            ids, offsets = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+        for part in (batch.slice(start, DECODED_ROWS) for batch in batches for start in range(0, batch.num_rows, DECODED_ROWS)):
+            ids, offsets = part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy()
             texts = [encoding.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
