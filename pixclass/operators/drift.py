@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixclass.functions.times import utc_month
 from pixclass.operators.samples import usable_features
 
 DRIFT = (
@@ -15,12 +16,6 @@ DRIFT = (
 )
 
 
-def utc_month(time: Column | str) -> Column:
-    """``YYYY-MM`` of a timestamp in UTC, whatever the session's time zone."""
-    day = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
-    return F.date_from_unix_date(day).cast("string").substr(1, 7)
-
-
 def month_summaries(pixels: DataFrame, num_cols: int = 16, points: int = 1000) -> DataFrame:
     """``month, month_rows, channel, values``: each channel's values at evenly spaced ranks.
 
