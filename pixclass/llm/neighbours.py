@@ -1,7 +1,7 @@
 """Approximate nearest neighbours with one vantage-point tree per shard.
 
-Rows are dealt to shards of bounded size. Each task builds its shard's tree: a
-node holds a vantage point and splits the other points into the nearer and the
+Rows are dealt to shards of bounded size. Each shard's tree is built once and
+stored; queries are then sent to all trees, a page of them at a time. A node holds a vantage point and splits the other points into the nearer and the
 farther half. A search skips a half when the triangle inequality shows that all
 of it lies beyond the worst neighbour held so far. ``factor`` relaxes the proof:
 above one it skips halves that are only likely to be too far, and one restores
@@ -10,8 +10,8 @@ exact search. Queries descend together, so each node costs one array operation.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixclass.llm.storage import table
-from pixclass.llm.vectors import as_matrix, best_rows, query_pages, ranked, same_width, usable_vectors
+from pixclass.llm.storage import materialize, table
+from pixclass.llm.vectors import Pages, as_matrix, best_rows, query_pages, ranked, same_width, usable_vectors
 
 LEAF_ROWS = 64
 
@@ -49,7 +49,8 @@ class VantageTree:
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float):
         """``(query, id, distance)`` arrays of the neighbours found; a query skips rows of its own id."""
-        self.asked, self.queries, self.k, self.factor = ids, queries, k, factor
+        self.queries, self.points = same_width(queries, self.points)
+        self.asked, self.k, self.factor = ids, k, factor
         self.found = np.full((len(ids), k), np.inf)
         self.who = np.full((len(ids), k), np.iinfo(np.int64).max)
         self._search(self.root, np.arange(len(ids)))
@@ -102,29 +103,33 @@ def approximate_neighbours(
     id; a query with fewer than ``k`` candidates gets all of them. Vectors of
     unequal length compare as if the shorter one ended in zeros.
     """
+    spark = vectors.sparkSession
     shards = max(1, ceil(vectors.count() / shard_rows))
-    dealt = vectors.repartition(shards, "id")
-    results = []
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in _shards(batches, 2 * shard_rows):
+            tree = pickle.dumps(VantageTree(rows, points))
+            yield pa.RecordBatch.from_arrays([pa.array([tree], pa.binary())], ["tree"])
+
+    trees = materialize(vectors.repartition(shards, "id").mapInArrow(grow, "tree binary"), "vantage-trees")
+    found = Pages(spark)
     for ids, matrix in query_pages(vectors, is_query, page_rows):
-        sent = vectors.sparkSession.sparkContext.broadcast((ids, matrix))
+        sent = spark.sparkContext.broadcast((ids, matrix))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             asked, queries = sent.value
             held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-            for rows, points in _shards(batches, 2 * shard_rows):
-                queries, points = same_width(queries, points)
-                held = tuple(map(np.concatenate, zip(held, VantageTree(rows, points).nearest(asked, queries, k, factor))))
+            for tree in (pickle.loads(value.as_buffer()) for batch in batches for value in batch.column(0)):
+                held = tuple(map(np.concatenate, zip(held, tree.nearest(asked, queries, k, factor))))
                 best = best_rows(*held, k)
                 held = tuple(x[best] for x in held)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(asked[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"]
             )
 
-        results.append(dealt.mapInArrow(search, "query_id long, vec_id long, score double"))
-    if not results:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = reduce(DataFrame.unionByName, results)
-    return ranked(found, [F.asc("score"), F.asc("vec_id")], k).select("query_id", "rank", "vec_id", "score")
+        found.add(trees.mapInArrow(search, Pages.SCHEMA))
+        sent.unpersist()
+    return ranked(found.read(), [F.asc("score"), F.asc("vec_id")], k).select("query_id", "rank", "vec_id", "score")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

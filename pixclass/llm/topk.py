@@ -11,7 +11,6 @@ shuffles stay small whatever the number of scores.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixclass.llm.storage import table
-from pixclass.llm.vectors import as_matrix, best_rows, query_pages, ranked, same_width, usable_vectors
+from pixclass.llm.vectors import Pages, as_matrix, best_rows, query_pages, ranked, same_width, usable_vectors
 
 BLOCK_ROWS = 1024
 
@@ -38,7 +37,7 @@ def exact_top_k(
     """
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = vectors.agg(F.max(square)).first()[0]
-    results = []
+    found = Pages(vectors.sparkSession)
     for ids, matrix in query_pages(vectors, is_query, page_rows):
         reach = np.sqrt(longest) * np.linalg.norm(matrix, axis=1) * (1 + 1e-9) + 1e-9
         low, high = -reach, reach
@@ -51,11 +50,8 @@ def exact_top_k(
             most = np.where(bin_ >= 0, low + (bin_ + 1.01) * width, high)
             low, high = np.where(open_, least, low), np.where(open_, most, high)
             open_ &= (bin_ >= 0) & (held > 4 * k) & (high - low > narrow)
-        results.append(_at_least(vectors, ids, matrix, low, k))
-    if not results:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = reduce(DataFrame.unionByName, results)
-    return ranked(found, [F.desc("score"), F.asc("vec_id")], k).select("query_id", "rank", "vec_id", "score")
+        found.add(_at_least(vectors, ids, matrix, low, k))
+    return ranked(found.read(), [F.desc("score"), F.asc("vec_id")], k).select("query_id", "rank", "vec_id", "score")
 
 
 def _blocks(
@@ -122,7 +118,7 @@ def _at_least(vectors, ids, matrix, low, k) -> DataFrame:
             [pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"]
         )
 
-    return vectors.mapInArrow(keep, "query_id long, vec_id long, score double")
+    return vectors.mapInArrow(keep, Pages.SCHEMA)
 
 
 def embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixclass.session import fresh_dir
+
 
 def usable_vectors(
     df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", allow_zero: bool = True
@@ -55,6 +57,22 @@ def query_pages(vectors: DataFrame, is_query: Column, page_rows: int) -> Iterato
         page = queries.where(F.col("id") > last)
 
 
+class Pages:
+    """Answers to pages of queries, written page by page, so that the result's plan doesn't grow with their number."""
+
+    SCHEMA = "query_id long, vec_id long, score double"
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path = spark, fresh_dir(spark, "answers")
+        self.add(spark.createDataFrame([], self.SCHEMA))
+
+    def add(self, found: DataFrame) -> None:
+        found.write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+
 def best_rows(query: np.ndarray, ids: np.ndarray, cost: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` rows of least cost for each query, ties to the smaller id."""
     order = np.lexsort((ids, cost, query))

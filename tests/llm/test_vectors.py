@@ -58,3 +58,19 @@ def test_few_or_no_rows(spark):
         vectors = usable_vectors(one)
         assert {(r["query_id"], r["vec_id"]) for r in search(vectors, F.col("id") % 50 == 0, k=5).collect()} == {(0, 50), (50, 0)}
         assert search(vectors.limit(0), F.col("id") % 50 == 0, k=5).count() == 0
+
+
+def test_plans_do_not_grow_with_the_number_of_queries(spark):
+    vectors = usable_vectors(_table(spark)[1], allow_zero=False)
+    for search in (exact_top_k, approximate_neighbours):
+        plans = [search(vectors, F.col("id") % 50 == 0, k=5, page_rows=n)._jdf.queryExecution().optimizedPlan().toString() for n in (6, 100)]
+        assert len(set(p.count("\n") for p in plans)) == 1
+
+
+def test_relaxed_search_finds_nine_in_ten_neighbours(spark):
+    points = np.random.default_rng(2).normal(size=(3000, 16))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = _answers(approximate_neighbours(usable_vectors(rows), F.col("id") % 50 == 0, shard_rows=1000))
+    wanted = _expected(points, lambda q: np.sqrt(((points - q) ** 2).sum(1)), 10)
+    hits = sum(len(set(wanted[q]) & {i for i, _ in a}) for q, a in found.items())
+    assert hits >= 0.9 * sum(map(len, wanted.values()))
