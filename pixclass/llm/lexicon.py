@@ -13,12 +13,14 @@ from __future__ import annotations
 import io
 import os
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +129,8 @@ class LexiconEncoder:
         self.known = dict(self.special_ids)
 
     def _merge(self, word: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(word), "<i4").tobytes()
+        ids = self.encoding.encode_ordinary(word)
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def _units(self, text: str) -> list[str]:
         """The text in units; special tokens stand alone."""
@@ -246,24 +249,46 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 1 <<
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+class Decoder:
+    """Texts of token ids; the tokens of many texts are joined at once."""
+
+    def __init__(self, vocabulary: bytes):
+        self.encoding = ByteEncoder(vocabulary).encoding
+        tokens: list[bytes | None] = [None] * (self.encoding.max_token_value + 1)
+        special = (t.encode() for t in self.encoding.special_tokens_set)
+        for token in [*self.encoding.token_byte_values(), *special]:
+            tokens[self.encoding.encode_single_token(token)] = token
+        self.tokens = pa.array(tokens, pa.binary())
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text of each run of ``ids`` between two ``offsets``; bytes that are not UTF-8 are replaced."""
+        tokens = self.tokens.take(pa.array(ids[offsets[0] : offsets[-1]]))
+        if not tokens.null_count:
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), tokens), b"")
+            try:
+                return joined.cast(pa.string())
+            except pa.ArrowInvalid:
+                pass
+        return pa.array([self.encoding.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
+
+
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``text``, what its ``ids`` decode to; special tokens are written out."""
     with open(tokenizer_file, "rb") as file:
         sent = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _vocabulary(sent.value)
+        decoder = _decoder(sent.value)
         for part in (batch.slice(start, DECODED_ROWS) for batch in batches for start in range(0, batch.num_rows, DECODED_ROWS)):
-            ids, offsets = part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy()
-            texts = [encoding.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = decoder.decode(part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(vocabulary: bytes):
-    return ByteEncoder(vocabulary).encoding
+def _decoder(vocabulary: bytes) -> Decoder:
+    return Decoder(vocabulary)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,19 @@ def test_ids_and_texts_equal_the_library(spark):
         assert row["text"] == text
 
 
+def test_many_texts_decode_as_one_by_one():
+    library = Tokenizer.from_file(FILE)
+    with open(FILE, "rb") as file:
+        decoder = lexicon.Decoder(file.read())
+    whole = [library.encode(t, add_special_tokens=False).ids for t in ["", "a <|endoftext|> b", "naïve 漢字"]]
+    for texts in (whole, [*whole, whole[2][:-1], whole[2][-1:]]):  # the last two are cut within a character
+        offsets = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        found = decoder.decode(np.concatenate(texts).astype(np.int32), offsets)
+        assert found.to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in texts]
+        later = decoder.decode(np.concatenate(texts).astype(np.int32), offsets[1:])
+        assert later.to_pylist() == found.to_pylist()[1:]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lexicon.encode_texts(docs, FILE).collect() == []
