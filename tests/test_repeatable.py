@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from pixclass.models import classifiers
 from pixclass.operators import curated
 from pixclass.operators.samples import eligible_samples
 from pixclass.plans import lines, runs, samples
-from pixclass.session import fresh_dir
+from pixclass.session import fixed_placement, fresh_dir
 from pixclass.settings import JobSettings
 from pixclass.sources.tables import pixel_samples
 
@@ -53,3 +55,9 @@ def test_acquisition_profiles_cover_every_row(spark, small_dir):
     pixels = pixel_samples(spark, small_dir).count()
     for profile in (samples.acquisition_class_profile, samples.export_latency_profile):
         assert profile(spark, small_dir).agg({"rows": "sum"}).first()[0] == pixels
+
+
+def test_training_rows_are_placed_in_small_partitions(spark):
+    rows = spark.range(3_000_000).select(F.col("id").cast("string").alias("row_id"), F.lit(1.0).alias("label"))
+    sizes = [r["count"] for r in fixed_placement(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
