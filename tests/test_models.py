@@ -59,6 +59,15 @@ def test_tree_splits_on_the_first_feature(spark, eight, tmp_path):
     assert open(path, encoding="utf-8").read().splitlines() == lines
 
 
+@pytest.mark.parametrize("kind", ["decision_tree", "random_forest", "gbt"])
+def test_deep_trees_are_not_sent_to_tasks_and_stay_the_same(eight, kind):
+    deep = TWO.with_(max_depth=30)
+    assert classifiers.estimator(kind, deep, 2).getCacheNodeIds()
+    assert not classifiers.estimator(kind, TWO, 2).getCacheNodeIds()
+    sent, cached = (trees.rule_lines(classifiers.fit(kind, eight, s))[1:] for s in (TWO, deep))
+    assert sent == cached
+
+
 def test_boosting_uses_first_weight_one_then_step(eight):
     gbt = classifiers.final_stage(classifiers.fit("gbt", eight, TWO))
     assert list(gbt.treeWeights) == pytest.approx([1.0, 0.1, 0.1])
