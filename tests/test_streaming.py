@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pixclass.models import classifiers
-from pixclass.operators import curated, scores as S
+from pixclass.operators import changes, curated, scores as S
 from pixclass.settings import JobSettings
 from pixclass.sources import lines as L
 from pixclass.sources.tables import MODEL_SCORES, PIXEL_LINES, PIXEL_SAMPLES, RUN_SETTINGS
@@ -162,6 +162,29 @@ def test_upsert_stream_keeps_latest_export(spark, tmp_path):
     assert all(r["exported_at"] == T0 + dt.timedelta(days=2) for r in got)
 
 
+def test_upsert_stream_rewrites_no_export_for_a_few_batches(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _land(spark, [], PIXEL_SAMPLES, landing, "part-empty")
+    SP.upsert_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
+    assert SP.read_curated(spark, table).count() == 0
+    for k in range(4):
+        rows = [(f"a:{px}", None, None, None, None, T0, T0 + dt.timedelta(days=k)) for px in (k, k + 1)]
+        _land(spark, rows + [(None, *rows[0][1:])], PIXEL_SAMPLES, landing, f"part-{k}")
+        SP.upsert_stream(spark, landing, table, ckpt, max_files_per_trigger=1)
+    found = {r["row_id"]: (r["exported_at"] - T0).days for r in SP.read_curated(spark, table).collect()}
+    assert found == {"a:0": 0, "a:1": 1, "a:2": 2, "a:3": 3, "a:4": 3, None: 3}
+    assert spark.read.parquet(f"{table}/*").count() == 4 * 3
+
+
+def test_many_merges_are_combined(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for k in range(9):
+        row = ("a:1", "MP", 3, [float(k)], 550, T0, T0 + dt.timedelta(days=k % 5))
+        curated.merge_exports(spark, table, spark.createDataFrame([row], PIXEL_SAMPLES))
+    assert len(changes.parts(spark, table)) < 9
+    assert [r["features"] for r in SP.read_curated(spark, table).collect()] == [[4.0]]
+
+
 def test_a_cut_off_snapshot_is_passed_over_and_written_again(spark, tmp_path):
     table = str(tmp_path / "table")
     common.write_snapshot(spark.range(3), table, 1)
