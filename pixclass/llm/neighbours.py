op10_neighbours: move queries through the tree together and measure fewer rows

Symptom: The search spent most of its time in Python, since queries that took the halves of a tree in different orders were split into groups of a few each.
Evidence: On one tree of 7,300 rows, 513 queries needed 18,844 rounds of small array operations; over 0.02 GB the query took 731 CPU seconds per GB, of its task time 587 s per GB in Python.
Fix: Each query keeps its own stack of halves still to visit, so one array operation serves many queries at different nodes. At a leaf, a matrix product rules out rows that are certainly too far, and only the others are measured.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 144 -> 123 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1875 -> 693 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 136 -> 104 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,7 +5,8 @@ stored; queries are then sent to all trees, a page of them at a time. A node hol
 farther half. A search skips a half when the triangle inequality shows that all
 of it lies beyond the worst neighbour held so far. ``factor`` relaxes the proof:
 above one it skips halves that are only likely to be too far, and one restores
-exact search. Queries descend together, so each node costs one array operation.
+exact search. Queries move through a tree together, each on its own way, so that
+an array operation serves many of them whatever nodes they are at.
 """
 
 from __future__ import annotations
@@ -24,66 +25,116 @@ from pixclass.llm.vectors import Pages, as_matrix, best_rows, query_pages, ranke
 
 LEAF_ROWS = 64
 
+#: So many queries move through a tree together; more would only take more memory.
+TOGETHER = 128
+
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances of the rows of ``a`` to those of ``b``."""
-    return np.sqrt(np.square(a[:, None, :] - b[None, :, :]).sum(axis=2))
+    """Euclidean distances between the vectors along the last axis of ``a`` and ``b``."""
+    return np.sqrt(np.square(a - b).sum(axis=-1))
 
 
 class VantageTree:
-    """A vantage-point tree over the rows of a matrix; ids break ties between equal distances."""
+    """A vantage-point tree over the rows of a matrix; ids break ties between equal distances.
+
+    Nodes are numbered from 0 and leaves from -1 downwards, so that queries at different nodes can move together.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.points = ids[order], points[order]
-        self.root = self._grow(np.arange(len(ids)))
+        nodes: list[tuple] = []
+        self.leaves: list[np.ndarray] = []
+        self.root = self._grow(np.arange(len(ids)), nodes)
+        self.vantage, self.near, self.far = np.array([n[:3] for n in nodes], np.int64).reshape(-1, 3).T
+        self.near_most, self.far_least = np.array([n[3:] for n in nodes], float).reshape(-1, 2).T
 
-    def _grow(self, rows: np.ndarray):
+    def _grow(self, rows: np.ndarray, nodes: list[tuple]) -> int:
         if len(rows) <= LEAF_ROWS:
-            return rows
+            self.leaves.append(rows)
+            return -len(self.leaves)
+        number = len(nodes)
+        nodes.append(())
         vantage, rest = rows[0], rows[1:]
-        away = distances(self.points[[vantage]], self.points[rest])[0]
-        order = np.argsort(away, kind="stable")
-        near, far = np.array_split(order, 2)
-        return vantage, away[near].max(), away[far].min(), self._grow(rest[near]), self._grow(rest[far])
+        away = distances(self.points[vantage], self.points[rest])
+        near, far = np.array_split(np.argsort(away, kind="stable"), 2)
+        halves = (self._grow(rest[half], nodes) for half in (near, far))
+        nodes[number] = vantage, *halves, away[near].max(), away[far].min()
+        return number
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float):
         """``(query, id, distance)`` arrays of the neighbours found; a query skips rows of its own id."""
-        self.queries, self.points = same_width(queries, self.points)
-        self.asked, self.k, self.factor = ids, k, factor
-        self.found = np.full((len(ids), k), np.inf)
-        self.who = np.full((len(ids), k), np.iinfo(np.int64).max)
-        self._search(self.root, np.arange(len(ids)))
-        query, place = np.nonzero(np.isfinite(self.found))
-        return query, self.who[query, place], self.found[query, place]
-
-    def _search(self, node, active: np.ndarray) -> None:
-        if not len(active):
-            return
-        if isinstance(node, np.ndarray):
-            for start in range(0, len(active), 256):
-                part = active[start : start + 256]
-                self._offer(part, node, distances(self.queries[part], self.points[node]))
-            return
-        vantage, near_most, far_least, near, far = node
-        away = distances(self.queries[active], self.points[[vantage]])
-        self._offer(active, np.array([vantage]), away)
-        away = away[:, 0]
-        inside = away - near_most < far_least - away
-        for first, own, other, bound in (
-            (inside, near, far, far_least - away),
-            (~inside, far, near, away - near_most),
-        ):
-            asked = active[first]
-            self._search(own, asked)
-            self._search(other, asked[bound[first] * self.factor <= self.found[asked, -1]])
+        queries, self.points = same_width(queries, self.points)
+        found = np.full((len(ids), k), np.inf)
+        who = np.full((len(ids), k), np.iinfo(np.int64).max)
+        for start in range(0, len(ids), TOGETHER):
+            part = slice(start, start + TOGETHER)
+            Search(self, ids[part], queries[part], found[part], who[part]).run(factor)
+        query, place = np.nonzero(np.isfinite(found))
+        return query, who[query, place], found[query, place]
+
+
+class Search:
+    """Queries on their way through one tree; ``found`` and ``who`` take the distances and ids of their neighbours."""
+
+    def __init__(self, tree: VantageTree, asked: np.ndarray, queries: np.ndarray, found: np.ndarray, who: np.ndarray):
+        self.tree, self.asked, self.queries, self.found, self.who = tree, asked, queries, found, who
+        self.rows = np.zeros((len(tree.leaves), max(map(len, tree.leaves))), np.int64)
+        #: Squared distances from below, by query, leaf and place; not a number where there is no row.
+        self.least = np.full((len(asked), *self.rows.shape), np.nan)
+        self.reached = np.zeros(len(tree.leaves), bool)
+
+    def run(self, factor: float) -> None:
+        """Each query visits the half it is in, then the other one unless that is too far for its worst neighbour."""
+        tree = self.tree
+        depth = len(tree.vantage).bit_length() + 2
+        halves = np.full((len(self.asked), depth), tree.root)  # each query's stack of halves still to visit
+        bounds = np.full(halves.shape, -np.inf)
+        height = np.ones(len(halves), np.int64)
+        while len(active := np.flatnonzero(height)):
+            height[active] -= 1
+            top = height[active]
+            near_enough = bounds[active, top] <= self.found[active, -1]
+            active, node = active[near_enough], halves[active, top][near_enough]
+            self._visit_leaves(active[node < 0], -1 - node[node < 0])
+            active, node = active[node >= 0], node[node >= 0]
+            away = distances(self.queries[active], tree.points[tree.vantage[node]])
+            self._offer(active, tree.vantage[node][:, None], away[:, None])
+            to_near, to_far = away - tree.near_most[node], tree.far_least[node] - away
+            inside, top = to_near < to_far, height[active]
+            halves[active, top] = np.where(inside, tree.far[node], tree.near[node])
+            bounds[active, top] = np.where(inside, to_far, to_near) * factor
+            halves[active, top + 1] = np.where(inside, tree.near[node], tree.far[node])
+            bounds[active, top + 1] = -np.inf
+            height[active] += 2
+
+    def _visit_leaves(self, active: np.ndarray, leaf: np.ndarray) -> None:
+        """Measures only the rows that a matrix product leaves in question."""
+        for new in np.unique(leaf[~self.reached[leaf]]):
+            self._reach(new)
+        query, place = np.nonzero(self.least[active, leaf] <= np.square(self.found[active, -1:]))
+        rows = self.rows[leaf]
+        away = np.full(rows.shape, np.inf)
+        away[query, place] = distances(self.queries[active[query]], self.tree.points[rows[query, place]])
+        self._offer(active, rows, away)
+
+    def _reach(self, leaf: int) -> None:
+        rows = self.tree.leaves[leaf]
+        points = self.tree.points[rows]
+        squares = np.square(self.queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
+        least = squares * (1 - 1e-9) - 2 * self.queries @ points.T  # rounding errors are far smaller than that
+        self.least[:, leaf, : len(rows)] = np.where(np.isfinite(least), least, 0)
+        self.rows[leaf, : len(rows)] = rows
+        self.reached[leaf] = True
 
     def _offer(self, active: np.ndarray, rows: np.ndarray, away: np.ndarray) -> None:
-        ids = np.broadcast_to(self.ids[rows], away.shape)
+        better = (away <= self.found[active, -1:]).any(axis=1)
+        active, rows, away = active[better], rows[better], away[better]
+        ids = self.tree.ids[rows]
         away = np.where(ids == self.asked[active, None], np.inf, away)
         away = np.concatenate([self.found[active], away], axis=1)
         ids = np.concatenate([self.who[active], ids], axis=1)
-        order = np.lexsort((ids, away), axis=1)[:, : self.k]
+        order = np.lexsort((ids, away), axis=1)[:, : self.found.shape[1]]
         self.found[active] = np.take_along_axis(away, order, 1)
         self.who[active] = np.take_along_axis(ids, order, 1)
 

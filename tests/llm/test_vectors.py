@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pixclass.llm.neighbours import approximate_neighbours
+from pixclass.llm import neighbours
+from pixclass.llm.neighbours import VantageTree, approximate_neighbours
 from pixclass.llm.topk import exact_top_k
 from pixclass.llm.vectors import usable_vectors
 
@@ -74,3 +75,49 @@ def test_relaxed_search_finds_nine_in_ten_neighbours(spark):
     wanted = _expected(points, lambda q: np.sqrt(((points - q) ** 2).sum(1)), 10)
     hits = sum(len(set(wanted[q]) & {i for i, _ in a}) for q, a in found.items())
     assert hits >= 0.9 * sum(map(len, wanted.values()))
+
+
+def _one_by_one(tree, own_id, query, k, factor):
+    """What one query finds that visits the tree's halves in turn and measures every row there."""
+    best = []
+
+    def look(rows):
+        away = np.sqrt(np.square(query - tree.points[rows]).sum(axis=1))
+        best.extend((d, i) for d, i in zip(away, tree.ids[rows]) if i != own_id)
+        best[:] = sorted(best)[:k]
+        return away
+
+    def visit(node):
+        if node < 0:
+            look(tree.leaves[-1 - node])
+            return
+        away = look(tree.vantage[[node]])[0]
+        ways = [(away - tree.near_most[node], tree.near[node]), (tree.far_least[node] - away, tree.far[node])]
+        (_, own), (bound, other) = ways if ways[0][0] < ways[1][0] else ways[::-1]
+        visit(own)
+        if bound * factor <= (best[-1][0] if len(best) == k else np.inf):
+            visit(other)
+
+    visit(tree.root)
+    return best
+
+
+def test_queries_that_move_together_find_what_each_finds_alone():
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(900, 5)), np.ones((200, 5)), rng.normal(size=(300, 5)) * 1e-3 + 1e4])
+    ids = rng.permutation(np.arange(len(points)) // 2)  # every id twice
+    tree = VantageTree(ids, points)
+    asked = np.unique(ids)[::3]
+    queries = points[rng.integers(0, len(points), len(asked))]
+    for k, factor in ((1, 1.0), (7, 1.5), (7, 3.0)):
+        query, who, away = tree.nearest(asked, queries, k, factor)
+        for q in range(len(asked)):
+            assert [*zip(away[query == q], who[query == q])] == _one_by_one(tree, asked[q], queries[q], k, factor)
+
+
+def test_search_measures_few_of_the_rows_it_passes(monkeypatch):
+    points = np.random.default_rng(4).normal(size=(4000, 32))
+    tree, measured, plain = VantageTree(np.arange(4000), points), [], neighbours.distances
+    monkeypatch.setattr(neighbours, "distances", lambda a, b: measured.append((out := plain(a, b)).size) or out)
+    tree.nearest(np.arange(0, 4000, 20), points[::20], 10, 1.5)
+    assert sum(measured) < 200 * 4000 / 4
