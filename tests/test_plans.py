@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from pixclass.operators import balance, samples
+from pixclass.operators import balance, curated, samples
 from pixclass.operators import scores as S
 from pixclass.sources import lines as L
 from pixclass.sources.tables import model_scores, pixel_lines, pixel_samples
@@ -57,3 +57,10 @@ def test_copies_of_one_position_combine_before_each_shuffle(spark, small_dir):
     exchanges = nodes(text, "Exchange")
     aggregates = nodes(text, "SortAggregate") + nodes(text, "HashAggregate")
     assert exchanges == 2 and aggregates == 4
+
+
+def test_latest_exports_are_shuffled_with_each_column_once(spark, small_dir):
+    text = plan(curated.latest_per_pixel(pixel_samples(spark, small_dir)))
+    partial = re.search(r"partial_max.*", text)[0]
+    assert partial.count("features, features#") == 1
+    assert nodes(text, "Exchange") == 1
