op10_neighbours: keep the tree search within the memory it took before

Symptom: Moving 128 queries together could hold more memory in a task than searching in small groups did, as all rows of the first leaves are measured at once.
Evidence: On a tree of 8,192 rows of 64 values, 513 queries held up to 26 MB of arrays, where the search in small groups held 13 MB.
Fix: 96 queries move together, and distances are taken for at most 2,048 pairs at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 144 -> 123 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1875 -> 693 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 136 -> 104 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -25,8 +25,9 @@ from pixclass.llm.vectors import Pages, as_matrix, best_rows, query_pages, ranke
 
 LEAF_ROWS = 64
 
-#: So many queries move through a tree together; more would only take more memory.
-TOGETHER = 128
+#: So many queries move through a tree together, and so many distances are taken at once; more would take more memory.
+TOGETHER = 96
+PAIRS = 2048
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,7 +116,9 @@ class Search:
         query, place = np.nonzero(self.least[active, leaf] <= np.square(self.found[active, -1:]))
         rows = self.rows[leaf]
         away = np.full(rows.shape, np.inf)
-        away[query, place] = distances(self.queries[active[query]], self.tree.points[rows[query, place]])
+        for start in range(0, len(query), PAIRS):
+            pair = query[start : start + PAIRS], place[start : start + PAIRS]
+            away[pair] = distances(self.queries[active[pair[0]]], self.tree.points[rows[pair]])
         self._offer(active, rows, away)
 
     def _reach(self, leaf: int) -> None:
